@@ -285,3 +285,21 @@ class FluxArchive:
     @cached_property
     def accepted_files(self) -> DataFrame:
         return self.layouts.filter(F.col("status") == ACCEPTED).select("file_id")
+
+
+def chamber_table_from_readings(readings: DataFrame, params: DataFrame, gas_masses: DataFrame) -> DataFrame:
+    """Chamber flux table from standardised readings and effective parameters.
+
+    ``readings`` holds (file_id, line_no, datetime, gas, concentration);
+    copies of a row count once. ``params`` is the effective-parameter table.
+    This is the same chain as ``FluxArchive`` from labelling on, for inputs
+    that already arrive standardised (for example from a stream).
+    """
+    readings = readings.select("file_id", "line_no", "datetime", "gas", "concentration").distinct()
+    lines = readings.select("file_id", "line_no", "datetime").distinct()
+    valid = params.filter(F.col("status") == "valid").select("file_id", *PARAM_COLUMNS)
+    runs = sc.origins(lines).join(valid, "file_id", "inner")
+    starts = sc.visit_starts(sc.label_cycles(lines, runs))
+    settled = sc.drop_settling(sc.label_cycles(readings, runs), starts=starts)
+    corrected = fx.subtract_blanks(fx.compute_flux(settled, gas_masses))
+    return fx.chamber_flux_table(corrected)
