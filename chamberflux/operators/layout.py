@@ -32,31 +32,45 @@ def repeated_line_rows(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def detect_separators(log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def line_facts(lines: DataFrame) -> DataFrame:
+    """Narrow per-line facts used to find each file's layout.
+
+    ``lines`` has one row per (file_id, line_no) (see ``distinct_lines``).
+    Columns: file_id, line_no, tabs, commas (character counts) and ts_tab,
+    ts_comma: whether the text before the first tab / comma (the whole line
+    if there is none), trimmed, reads as a timestamp. Computing both
+    separators' answers here means the big table is never joined back to the
+    per-file separator.
+    """
+    heads = lines.select(
+        "file_id",
+        "line_no",
+        char_count(F.col("line"), TAB).alias("tabs"),
+        char_count(F.col("line"), COMMA).alias("commas"),
+        trim_ws(first_field(F.col("line"), TAB)).alias("head_tab"),
+        trim_ws(first_field(F.col("line"), COMMA)).alias("head_comma"),
+    )
+    flagged = with_timestamp_flag(with_timestamp_flag(heads, "head_tab", "ts_tab"), "head_comma", "ts_comma")
+    return flagged.select("file_id", "line_no", "tabs", "commas", "ts_tab", "ts_comma")
+
+
+def detect_separators(facts: DataFrame, log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Choose tab or comma per file from character counts in file order.
 
     Counts run over the whole text, preamble and quoted text included. The
     winner is the character whose 51st occurrence comes first; with neither
     reaching 51 the separator is null.
 
-    Only narrow per-line counts are deduplicated and ordered; the text itself
-    is read again just for the (at most two) lines per file where a count
-    crosses the threshold.
+    Running totals are taken over the narrow ``facts`` (see ``line_facts``);
+    the text is read again only for the (at most two) lines per file where a
+    count crosses the threshold, to find the character position within them.
     """
-    counts = (
-        log_lines.select(
-            "file_id",
-            "line_no",
-            char_count(F.col("line"), TAB).alias("tabs"),
-            char_count(F.col("line"), COMMA).alias("commas"),
-        )
-        .distinct()
-    )
-    totals = counts.groupBy("file_id").agg(
+    totals = facts.groupBy("file_id").agg(
         F.sum("tabs").cast("long").alias("tabs"), F.sum("commas").cast("long").alias("commas")
     )
-
-    prefixed = running_totals_before(counts, ["file_id"], "line_no", ["tabs", "commas"], chunk_rows=chunk_rows)
+    prefixed = running_totals_before(
+        facts.select("file_id", "line_no", "tabs", "commas"), ["file_id"], "line_no", ["tabs", "commas"], chunk_rows=chunk_rows
+    )
     k = F.lit(SEPARATOR_THRESHOLD)
     crossing = prefixed.select(
         "file_id",
@@ -69,8 +83,7 @@ def detect_separators(log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
         ).alias("comma_nth"),
     ).filter(F.col("tab_nth").isNotNull() | F.col("comma_nth").isNotNull())
 
-    text = distinct_lines(log_lines)
-    hits = crossing.join(text, ["file_id", "line_no"], "inner").select(
+    hits = crossing.join(log_lines.select("file_id", "line_no", "line"), ["file_id", "line_no"], "inner").select(
         "file_id",
         F.when(
             F.col("tab_nth").isNotNull(),
@@ -95,25 +108,15 @@ def detect_separators(log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
     return totals.join(first_hits, "file_id", "left").select("file_id", separator.alias("separator"), "tabs", "commas")
 
 
-def detect_header_rows(log_lines: DataFrame, separators: DataFrame) -> DataFrame:
+def detect_header_rows(facts: DataFrame, separators: DataFrame) -> DataFrame:
     """Header line and first data line of every file that has a separator.
 
     The first data line is the first line (in line_no order) whose text before
     the first separator, trimmed, is a timestamp in one of the five formats.
     The header is the line just before it, even if empty. Both are null when
     no line qualifies or the first qualifying line opens the file.
-
-    Qualification is computed for both possible separators in one pass over
-    the text, so the big table is never joined to the per-file separator.
     """
-    heads = log_lines.select(
-        "file_id",
-        "line_no",
-        trim_ws(first_field(F.col("line"), TAB)).alias("head_tab"),
-        trim_ws(first_field(F.col("line"), COMMA)).alias("head_comma"),
-    )
-    per_line = with_timestamp_flag(with_timestamp_flag(heads, "head_tab", "ts_tab"), "head_comma", "ts_comma")
-    firsts = per_line.groupBy("file_id").agg(
+    firsts = facts.groupBy("file_id").agg(
         F.min("line_no").alias("first_line_no"),
         F.min(F.when(F.col("ts_tab"), F.col("line_no"))).alias("first_ts_tab"),
         F.min(F.when(F.col("ts_comma"), F.col("line_no"))).alias("first_ts_comma"),
@@ -124,7 +127,7 @@ def detect_header_rows(log_lines: DataFrame, separators: DataFrame) -> DataFrame
         F.when(F.col("separator") == TAB, F.col("first_ts_tab")).otherwise(F.col("first_ts_comma")).alias("first_ts"),
     )
     before = (
-        log_lines.select("file_id", "line_no")
+        facts.select("file_id", "line_no")
         .join(chosen.select("file_id", "first_ts"), "file_id", "inner")
         .filter(F.col("line_no") < F.col("first_ts"))
         .groupBy("file_id")

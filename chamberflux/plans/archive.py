@@ -52,21 +52,18 @@ class FluxArchive:
     """All stages of the flux job over one archive.
 
     Per-file decision tables (separator, header, time format, gas columns,
-    parameters) are small: a few rows per file. With ``materialize`` on they
+    parameters) are small: a few rows per file. They
     are written once to a fresh folder under the session's checkpoint folder
     and read back, which cuts their lineage out of every downstream plan and
     gives the planner their real size when it chooses a join strategy. The
     large per-line stages stay lazy.
     """
 
-    def __init__(self, tables: LogArchive, chunk_rows: int = DEFAULT_CHUNK_ROWS, materialize: bool = True):
+    def __init__(self, tables: LogArchive, chunk_rows: int = DEFAULT_CHUNK_ROWS):
         self.tables = tables
         self.chunk_rows = chunk_rows
-        self.materialize = materialize
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.materialize:
-            return df
         spark = df.sparkSession
         path = fresh_folder(spark, name)
         df.write.parquet(path)
@@ -77,13 +74,22 @@ class FluxArchive:
     def log_lines(self) -> DataFrame:
         return self.tables.log_lines.select("file_id", "line_no", "line")
 
+    @cached_property
+    def line_facts(self) -> DataFrame:
+        """Per distinct line: separator counts and timestamp flags (written once).
+
+        Deduplicating first spreads the raw text over the cluster, so the
+        per-line text work runs in parallel however the input files are laid out.
+        """
+        return self._stage(lo.line_facts(lo.distinct_lines(self.log_lines)), "line_facts")
+
     @cached_property
     def separators(self) -> DataFrame:
-        return self._stage(lo.detect_separators(self.log_lines, self.chunk_rows), "separators")
+        return self._stage(lo.detect_separators(self.line_facts, self.log_lines, self.chunk_rows), "separators")
 
     @cached_property
     def header_rows(self) -> DataFrame:
-        return self._stage(lo.detect_header_rows(self.log_lines, self.separators), "header_rows")
+        return self._stage(lo.detect_header_rows(self.line_facts, self.separators), "header_rows")
 
     @cached_property
     def file_layouts(self) -> DataFrame:
@@ -231,7 +237,7 @@ class FluxArchive:
     @cached_property
     def all_files(self) -> DataFrame:
         listed = self.tables.log_files.select("file_id")
-        logged = self.log_lines.select("file_id")
+        logged = self.separators.select("file_id")
         return listed.union(logged).distinct()
 
     @cached_property
@@ -243,7 +249,7 @@ class FluxArchive:
         )
         unit_bad = gs.unit_failures(self.units).withColumn("unit_bad", F.lit(True))
         clash_bad = gs.clash_failures(self.canonical_names).withColumn("clash_bad", F.lit(True))
-        logged = self.log_lines.select("file_id").distinct().withColumn("has_lines", F.lit(True))
+        logged = self.separators.select("file_id").withColumn("has_lines", F.lit(True))
         params = self.params.select("file_id", "status")
         t = (
             self.all_files.join(logged, "file_id", "left")
