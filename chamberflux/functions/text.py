@@ -16,9 +16,14 @@ COMMA = ","
 SEPARATOR_PATTERNS = {TAB: "\\t", COMMA: ","}
 
 
+# White space stripped from cells and lines: space, tab, line feed, vertical
+# tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_ws(col: Column) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def char_count(col: Column, char: str) -> Column:

@@ -204,7 +204,13 @@ class FluxArchive:
 
     @cached_property
     def visit_starts(self) -> DataFrame:
-        return sc.visit_starts(self.labelled_lines)
+        """Earliest datetime of every visit (written once; one row per visit).
+
+        Its size is known to the planner once written, so joining it to the
+        readings is a broadcast while it is small and a sort-merge join when
+        it is not.
+        """
+        return self._stage(sc.visit_starts(self.labelled_lines), "visit_starts")
 
     # ------------------------------------------------------------------ flux
     @cached_property

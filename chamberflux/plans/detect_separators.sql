@@ -17,12 +17,12 @@ running AS (
 ),
 tab_hit AS (
     SELECT file_id, line_no AS t_line,
-           list_sum(list_transform(string_split(line, chr(9))[1:CAST(51 - tabs_before AS INTEGER)], x -> length(x) + 1)) AS t_pos
+           list_sum(list_transform(string_split(line, chr(9))[1:CAST(51 - tabs_before AS INTEGER)], lambda x: length(x) + 1)) AS t_pos
     FROM running WHERE tabs_before < 51 AND tabs_before + tabs >= 51
 ),
 comma_hit AS (
     SELECT file_id, line_no AS c_line,
-           list_sum(list_transform(string_split(line, ',')[1:CAST(51 - commas_before AS INTEGER)], x -> length(x) + 1)) AS c_pos
+           list_sum(list_transform(string_split(line, ',')[1:CAST(51 - commas_before AS INTEGER)], lambda x: length(x) + 1)) AS c_pos
     FROM running WHERE commas_before < 51 AND commas_before + commas >= 51
 ),
 totals AS (
