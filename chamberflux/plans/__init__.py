@@ -1,0 +1 @@
+"""The assembled chain, reports and named jobs."""

@@ -1,0 +1 @@
+"""Reading archive tables and writing or reading result datasets."""
