@@ -215,7 +215,12 @@ class FluxArchive:
     # ------------------------------------------------------------------ flux
     @cached_property
     def fluxes(self) -> DataFrame:
-        return fx.compute_flux(self.settled_readings, self.tables.gas_masses)
+        """compute_flux rows with their run parameters (written once).
+
+        The blank means and the rows they correct both start from here, so
+        writing it once keeps the parse-and-label chain from running twice.
+        """
+        return self._stage(fx.compute_flux(self.settled_readings, self.tables.gas_masses), "fluxes")
 
     @cached_property
     def corrected(self) -> DataFrame:
