@@ -36,22 +36,23 @@ def line_facts(lines: DataFrame) -> DataFrame:
     """Narrow per-line facts used to find each file's layout.
 
     ``lines`` has one row per (file_id, line_no) (see ``distinct_lines``).
-    Columns: file_id, line_no, tabs, commas (character counts) and ts_tab,
-    ts_comma: whether the text before the first tab / comma (the whole line
-    if there is none), trimmed, reads as a timestamp. Computing both
+    Columns: file_id, line_no, line, tabs, commas (character counts) and
+    ts_tab, ts_comma: whether the text before the first tab / comma (the whole
+    line if there is none), trimmed, reads as a timestamp. Computing both
     separators' answers here means the big table is never joined back to the
     per-file separator.
     """
     heads = lines.select(
         "file_id",
         "line_no",
+        "line",
         char_count(F.col("line"), TAB).alias("tabs"),
         char_count(F.col("line"), COMMA).alias("commas"),
         trim_ws(first_field(F.col("line"), TAB)).alias("head_tab"),
         trim_ws(first_field(F.col("line"), COMMA)).alias("head_comma"),
     )
     flagged = with_timestamp_flag(with_timestamp_flag(heads, "head_tab", "ts_tab"), "head_comma", "ts_comma")
-    return flagged.select("file_id", "line_no", "tabs", "commas", "ts_tab", "ts_comma")
+    return flagged.select("file_id", "line_no", "line", "tabs", "commas", "ts_tab", "ts_comma")
 
 
 def detect_separators(facts: DataFrame, log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -150,16 +151,19 @@ def file_layouts(separators: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def scan_logs(log_lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def scan_logs(log_lines: DataFrame, layouts: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Data lines of every file with a header line, split into raw fields.
 
     Data lines follow the header line; lines that are empty after trimming are
     skipped. Fields are kept untrimmed; a field wholly in double quotes loses
-    them. Copies of a line give one row.
+    them. Copies of a line give one row; pass ``deduplicate=False`` when the
+    lines are already distinct.
     """
     joined = log_lines.join(layouts, "file_id", "inner").filter(F.col("line_no") > F.col("header_line_no"))
     data = joined.filter(trim_ws(F.col("line")) != F.lit("")).select("file_id", "line_no", "line", "separator")
-    return data.distinct().select("file_id", "line_no", split_fields(F.col("line"), F.col("separator")).alias("fields"))
+    if deduplicate:
+        data = data.distinct()
+    return data.select("file_id", "line_no", split_fields(F.col("line"), F.col("separator")).alias("fields"))
 
 
 def header_names(log_lines: DataFrame, layouts: DataFrame) -> DataFrame:

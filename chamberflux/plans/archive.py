@@ -76,16 +76,17 @@ class FluxArchive:
 
     @cached_property
     def line_facts(self) -> DataFrame:
-        """Per distinct line: separator counts and timestamp flags (written once).
+        """Every distinct line with its separator counts and timestamp flags (written once).
 
         Deduplicating first spreads the raw text over the cluster, so the
-        per-line text work runs in parallel however the input files are laid out.
+        per-line text work runs in parallel however the input files are laid
+        out; later stages read these distinct lines instead of the raw table.
         """
         return self._stage(lo.line_facts(lo.distinct_lines(self.log_lines)), "line_facts")
 
     @cached_property
     def separators(self) -> DataFrame:
-        return self._stage(lo.detect_separators(self.line_facts, self.log_lines, self.chunk_rows), "separators")
+        return self._stage(lo.detect_separators(self.line_facts, self.line_facts, self.chunk_rows), "separators")
 
     @cached_property
     def header_rows(self) -> DataFrame:
@@ -98,11 +99,12 @@ class FluxArchive:
     @cached_property
     def scanned(self) -> DataFrame:
         """Data lines split into fields, with the time field parsed under every format (written once)."""
-        return self._stage(ta.with_time_fields(lo.scan_logs(self.log_lines, self.file_layouts)), "scanned")
+        scan = lo.scan_logs(self.line_facts.select("file_id", "line_no", "line"), self.file_layouts, deduplicate=False)
+        return self._stage(ta.with_time_fields(scan), "scanned")
 
     @cached_property
     def header_names(self) -> DataFrame:
-        return lo.header_names(self.log_lines, self.file_layouts)
+        return lo.header_names(self.line_facts.select("file_id", "line_no", "line"), self.file_layouts)
 
     # --------------------------------------------------------------- time axis
     @cached_property

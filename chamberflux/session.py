@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,7 +49,5 @@ def work_dir(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder path of the work folder for one run of a job."""
-    import uuid
-
     base = work_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
