@@ -66,3 +66,13 @@ def test_wide_results_and_summaries(spark):
     assert {r.gas for r in tidy.collect()} == {"NO"}
     bars = {(r.sample, round(r.avg / K, 6)): r for r in error_bar_summary(tidy).collect()}
     assert bars[(2, 4.0)].x == 1.0 and bars[(2, 3.0)].x == 2.0
+
+
+def test_plans_stay_in_the_jvm_and_never_pair_rows(spark):
+    archive = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 1.0, 1.0, "multiplexed", 1)])
+    for df in (archive.results, archive.chamber_table, archive.time_candidates):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        windows = [line for line in plan.splitlines() if "Window [" in line]
+        assert all("file_id" in line for line in windows)
