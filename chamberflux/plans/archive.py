@@ -51,12 +51,15 @@ ACCEPTED = "accepted"
 class FluxArchive:
     """All stages of the flux job over one archive.
 
-    Per-file decision tables (separator, header, time format, gas columns,
-    parameters) are small: a few rows per file. They
-    are written once to a fresh folder under the session's checkpoint folder
-    and read back, which cuts their lineage out of every downstream plan and
-    gives the planner their real size when it chooses a join strategy. The
-    large per-line stages stay lazy.
+    Per-file decision tables (separator, header, time-format statistics, gas
+    columns, parameters, run origins, visit starts) are small: a few rows per
+    file or visit. They are written once to a fresh folder under the session's
+    checkpoint folder and read back, which cuts their lineage out of every
+    downstream plan and gives the planner their real size when it chooses a
+    join strategy. The three per-line layers that several later stages read —
+    the distinct lines with their facts, the parsed data lines, and the long
+    flux table — are written once as well, so no consumer repeats their
+    shuffles. Everything else stays lazy.
     """
 
     def __init__(self, tables: LogArchive, chunk_rows: int = DEFAULT_CHUNK_ROWS):

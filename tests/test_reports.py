@@ -56,3 +56,62 @@ def test_effective_params_latest_version_and_validation(spark):
     assert (got[1].flow_rate, got[1].versions, got[1].status) == (2.0, 2, "valid")
     assert [got[i].status for i in range(2, 8)] == ["invalid"] * 6
     assert got[8].status == "valid"
+
+
+def _several_runs(spark):
+    logs = {fid: log_text() for fid in (1, 2, 3)}
+    params = [
+        params_row(1, 2, 2, 4, 1, 1.0, 1.0, "multiplexed", 1),
+        params_row(2, 2, 2, 4, 1, 0.5, 2.0, "single", 1),
+        params_row(3, 2, 2, 4, 0, 3.0, 1.0, "multiplexed", 2),
+    ]
+    return make_archive(spark, logs, params)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return (math.isnan(a) and math.isnan(b)) or a == b
+    return a == b
+
+
+def test_written_results_read_back_exactly(spark, tmp_path):
+    from chamberflux.sources.results import read_results, write_by_sample, written_datasets
+
+    archive = _several_runs(spark)
+    root = str(tmp_path / "results")
+    write_by_sample(archive.results, root)
+    back = read_results(spark, root)
+    assert sorted(back.columns) == sorted(archive.results.columns)
+    cols = archive.results.columns
+    want = sorted((tuple(r) for r in archive.results.select(cols).collect()), key=str)
+    got = sorted((tuple(r) for r in back.select(cols).collect()), key=str)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
+    report = {(r.file_id, r.sample): r.rows for r in written_datasets(spark, root).collect()}
+    counts = {}
+    for r in archive.results.select("file_id", "sample").collect():
+        counts[(r.file_id, r.sample)] = counts.get((r.file_id, r.sample), 0) + 1
+    assert report == counts
+
+
+def test_top_visits_match_a_full_sort(spark):
+    archive = _several_runs(spark)
+    got = [(r.gas, r.rank, r.file_id, r.cycle, r.sample) for r in rp.top_chamber_fluxes(archive, k=2).collect()]
+    rows = [r for r in archive.chamber_table.collect() if r.flux_corrected_avg is not None and not math.isnan(r.flux_corrected_avg)]
+    want = []
+    for gas in sorted({r.gas for r in rows}):
+        ranked = sorted((r for r in rows if r.gas == gas), key=lambda r: (-r.flux_corrected_avg, r.file_id, r.cycle, r.sample))
+        want += [(gas, i + 1, r.file_id, r.cycle, r.sample) for i, r in enumerate(ranked[:2])]
+    assert sorted(got) == sorted(want)
+
+
+def test_quantiles_are_within_one_percent_of_rank(spark):
+    archive = _several_runs(spark)
+    values = sorted(r.flux_corrected_avg for r in archive.chamber_table.collect() if r.flux_corrected_avg is not None)
+    row = rp.flux_quantiles_approx(archive).collect()[0]
+    assert row.visits == len(values)
+    for q, v in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
+        ranks = [i for i, x in enumerate(values) if x == v]
+        exact = q * len(values)
+        assert ranks and min(abs(i - exact) for i in ranks) <= max(1, 0.01 * len(values)) + 1
