@@ -198,9 +198,10 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, similarity: int) -> DataF
     groups = components(signature_links(classes, similarity), work)
     found = components(confirmed_links(docs, classes, groups, shingle_words, similarity), work)
     smallest = F.struct("member.unnamed", "member.doc_id", "member.text_hash").alias("smallest")
-    named = classes.select("node", smallest).join(found, "node", "left")
-    lowest = named.filter("root is not null").groupBy("root").agg(F.min("smallest").alias("lowest"))
-    named = named.join(lowest, "root", "left").select("node", F.coalesce("lowest", "smallest").alias("first"))
+    own = classes.select("node", smallest)
+    linked = own.join(found, "node")
+    lowest = linked.groupBy("root").agg(F.min("smallest").alias("lowest"))
+    named = own.join(linked.join(lowest, "root").select("node", "lowest"), "node", "left").select("node", F.coalesce("lowest", "smallest").alias("first"))
     return rows.join(named, "node", "left").select("doc_id", "text_hash", "n_shingles", "first")
 
 
