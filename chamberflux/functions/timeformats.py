@@ -96,3 +96,21 @@ def with_timestamp_flag(df: DataFrame, text: str, flag: str) -> DataFrame:
     d = with_time_candidates(df, text, prefix)
     cols = [f"{prefix}{k}" for k in FORMAT_RANKS]
     return d.withColumn(flag, F.coalesce(*[F.col(c) for c in cols]).isNotNull()).drop(*cols)
+
+
+def minutes_between(earlier: Column, later: Column) -> Column:
+    """Whole minutes between two wall-clock times, truncated toward zero.
+
+    Subtracting gives an interval that no time zone's clock changes touch, unlike
+    ``timestamp_diff``, which counts in the session's zone.
+    """
+    return _interval(earlier, later).cast("interval minute").cast("bigint")
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Seconds between two wall-clock times, to the microsecond."""
+    return _interval(earlier, later).cast("interval second").cast("decimal(20,6)")
+
+
+def _interval(earlier: Column, later: Column) -> Column:
+    return later.cast("timestamp_ntz") - earlier.cast("timestamp_ntz")

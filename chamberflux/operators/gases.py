@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chamberflux.functions.readings import detect_unit, molar_concentration, parse_reading
+from chamberflux.functions.readings import detect_unit, molar_concentration
 from chamberflux.functions.text import trim_ws
 
 
@@ -67,20 +67,6 @@ def gas_column_lists(canonical: DataFrame) -> DataFrame:
     )
 
 
-def gas_cells(scanned: DataFrame, column_lists: DataFrame) -> DataFrame:
-    """One row per data line and gas column: file_id, line_no, gas, unit, raw (untrimmed; null if missing)."""
-    joined = scanned.join(column_lists, "file_id", "inner")
-    exploded = joined.select("file_id", "line_no", "fields", F.inline("columns"))
-    return exploded.select(
-        "file_id", "line_no", "gas", "unit", F.get(F.col("fields"), F.col("position").cast("int")).alias("raw")
-    )
-
-
-def clean_numeric(cells: DataFrame) -> DataFrame:
-    """Parse every cell: (file_id, line_no, gas, raw, value)."""
-    return cells.select("file_id", "line_no", "gas", "raw", parse_reading(F.col("raw")).alias("value"))
-
-
 def to_molar_concentration(cleaned: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """Readings in ppm or ppb to mol/L: (file_id, line_no, gas, concentration).
 

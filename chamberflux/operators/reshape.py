@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,27 +34,18 @@ def pivot_results(stats: DataFrame, gases: Sequence[str]) -> DataFrame:
     return wide.select(*RESULT_KEYS, *[F.col(f"_{g}")[m].alias(f"{g}_{m}") for m in FLUX_METRICS for g in gases])
 
 
-_FLUX_COLUMN = re.compile(r"^(.*)_flux$")
-
-
-def result_gases(columns: Sequence[str]) -> list[str]:
-    """Gases of a wide result table, from its ``{gas}_flux`` columns."""
-    return [m.group(1) for c in columns if (m := _FLUX_COLUMN.match(c))]
-
-
-def tidy_series(results: DataFrame) -> DataFrame:
+def tidy_series(results: DataFrame, gases: Sequence[str]) -> DataFrame:
     """Stack wide results into one row per result row and gas present in its run.
 
     A gas is present in a run when any of its six columns is non-null on some
-    row of the run. ``raw`` is the corrected flux. Columns: file_id, sample,
+    row of the run. ``gases`` are those that the results have columns for. ``raw`` is the corrected flux. Columns: file_id, sample,
     cycle, gas, raw, avg, sem.
     """
-    gases = result_gases(results.columns)
     present = results.groupBy("file_id").agg(
         F.array_compact(
             F.array(
                 *[
-                    F.when(F.max(F.coalesce(*[F.col(f"{g}_{m}").isNotNull() for m in FLUX_METRICS])), F.lit(g))
+                    F.when(F.max(F.coalesce(*[F.col(f"{g}_{m}") for m in FLUX_METRICS]).isNotNull()), F.lit(g))
                     for g in gases
                 ]
             )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chamberflux.functions.timeformats import minutes_between, seconds_between
+
 
 def origins(datetimes: DataFrame) -> DataFrame:
     """(file_id, origin): the datetime of each file's first data line (lowest line_no), possibly null."""
@@ -27,7 +29,7 @@ def _cap(value: Column, upper: Column) -> Column:
 
 def elapsed_minutes(origin: Column, datetime: Column) -> Column:
     """Whole minutes from origin to datetime, truncated toward zero."""
-    return F.timestamp_diff("MINUTE", origin, datetime)
+    return minutes_between(origin, datetime)
 
 
 def label_columns(e: Column, total_cycles: Column, samples: Column, minutes: Column) -> tuple[Column, Column]:
@@ -90,5 +92,5 @@ def drop_settling(
         starts = visit_starts(labelled, by)
     valid = labelled.filter(F.col("cycle").isNotNull() & F.col("datetime").isNotNull())
     joined = valid.join(starts, keys, "inner")
-    limit = F.col("start") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("discard_minutes").cast("int"), F.lit(0))
-    return joined.filter(F.col("datetime") >= limit).drop("start")
+    settled = seconds_between(F.col("start"), F.col("datetime")) >= F.col("discard_minutes").cast("decimal(20,0)") * 60
+    return joined.filter(settled).drop("start")

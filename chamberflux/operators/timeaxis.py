@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chamberflux.functions.text import trim_ws
-from chamberflux.functions.timeformats import FORMAT_RANKS, with_time_candidates
+from chamberflux.functions.timeformats import seconds_between, FORMAT_RANKS, with_time_candidates
 from chamberflux.operators.ordered import DEFAULT_CHUNK_ROWS, previous_values
 
 SPREAD_LIMIT_S = 3600.0
@@ -23,7 +23,7 @@ _T = [f"t{k}" for k in FORMAT_RANKS]
 
 
 def _seconds_between(earlier, later):
-    return F.timestamp_diff("MICROSECOND", earlier, later).cast("double") / F.lit(1e6)
+    return seconds_between(earlier, later).cast("double")
 
 
 def with_time_fields(scanned: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from chamberflux.operators import timeaxis as ta
 from chamberflux.operators.ordered import DEFAULT_CHUNK_ROWS
 from chamberflux.operators.params import PARAM_COLUMNS, effective_params
 from chamberflux.operators.reshape import pivot_results
-from chamberflux.session import fresh_folder
+from chamberflux.session import Workspace
 from chamberflux.sources.tables import LogArchive, gas_mass_pairs
 
 # Rejection reasons, in the order they are tested.
@@ -65,12 +65,14 @@ class FluxArchive:
     def __init__(self, tables: LogArchive, chunk_rows: int = DEFAULT_CHUNK_ROWS):
         self.tables = tables
         self.chunk_rows = chunk_rows
+        self.work = Workspace(tables.log_lines.sparkSession)
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        spark = df.sparkSession
-        path = fresh_folder(spark, name)
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+        return self.work.stage(df, name)
+
+    def close(self) -> None:
+        """Delete the intermediate tables; results that were not written by then can no longer be read."""
+        self.work.close()
 
     # ------------------------------------------------------------------ ingest
     @cached_property

@@ -20,7 +20,7 @@ from chamberflux.operators.reshape import tidy_series as _tidy
 from chamberflux.plans import reports as rp
 from chamberflux.plans.archive import FluxArchive
 from chamberflux.session import fresh_folder
-from chamberflux.sources.results import read_results, write_by_sample as _write, written_datasets
+from chamberflux.sources.results import dataset_report, read_results, write_by_sample as _write
 from chamberflux.sources.tables import gas_mass_pairs, read_archive
 
 LINE_KEYS = ("file_id", "line_no")
@@ -244,21 +244,33 @@ def write_by_sample(spark: SparkSession, folder: str, root: str | None = None) -
 
     Without ``root`` a fresh folder under the session's work folder is used.
     """
+    runs = archive(spark, folder)
     root = root or fresh_folder(spark, "results")
-    _write(archive(spark, folder).results, root)
-    return written_datasets(spark, root)
+    results = runs.work.stage(runs.results, "results")
+    _write(results, root)
+    return dataset_report(results, root)
+
+
+def reread_results(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write every run's results as CSV and return the wide results as read back from the files."""
+    runs = archive(spark, folder)
+    root = root or fresh_folder(spark, "results")
+    _write(runs.results, root)
+    return read_results(spark, root, runs.gases)
 
 
 def tidy_series(spark: SparkSession, folder: str) -> DataFrame:
-    return _tidy(archive(spark, folder).results)
+    runs = archive(spark, folder)
+    return _tidy(runs.results, runs.gases)
 
 
 def error_bar_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _error_bars(_tidy(archive(spark, folder).results))
+    return _error_bars(tidy_series(spark, folder))
 
 
 def flux_chart_data(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The plot job: write results, read the written tree back, and build the error-bar table."""
+    runs = archive(spark, folder)
     root = root or fresh_folder(spark, "results")
-    _write(archive(spark, folder).results, root)
-    return _error_bars(_tidy(read_results(spark, root)))
+    _write(runs.results, root)
+    return _error_bars(_tidy(read_results(spark, root, runs.gases), runs.gases))

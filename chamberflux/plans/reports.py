@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chamberflux.functions.timeformats import seconds_between
 from chamberflux.operators import flux as fx
 from chamberflux.operators import schedule as sc
 from chamberflux.operators import timeaxis as ta
@@ -121,7 +122,7 @@ def discard_sensitivity(archive: FluxArchive, sweep: tuple[int, ...] = DISCARD_S
         F.col("cycle").isNotNull() & F.col("datetime").isNotNull()
     )
     joined = labelled.join(archive.visit_starts, ["file_id", "cycle", "sample"], "inner")
-    settled_for = F.floor(F.timestamp_diff("MICROSECOND", F.col("start"), F.col("datetime")) / F.lit(60_000_000))
+    settled_for = F.floor(seconds_between(F.col("start"), F.col("datetime")) / 60)
     lo, hi = min(sweep), max(sweep)
     fanned = joined.withColumn("_upto", F.least(settled_for, F.lit(hi)).cast("int")).filter(F.col("_upto") >= lo)
     fanned = fanned.withColumn(
@@ -153,7 +154,7 @@ def arrival_lag(archive: FluxArchive) -> DataFrame:
     last = archive.datetimes.groupBy("file_id").agg(F.max("datetime").alias("last_reading"))
     files = archive.tables.log_files.dropDuplicates(["file_id"]).select("file_id", "received_at")
     joined = last.join(files, "file_id", "inner")
-    lag = F.timestamp_diff("MICROSECOND", F.col("last_reading"), F.col("received_at")).cast("double") / F.lit(1e6)
+    lag = seconds_between(F.col("last_reading"), F.col("received_at")).cast("double")
     return joined.select("file_id", "last_reading", "received_at", lag.alias("lag_s"))
 
 
@@ -229,7 +230,7 @@ def visit_timing(archive: FluxArchive) -> DataFrame:
     offset = ((F.col("cycle") - 1) * F.col("spc") + F.col("sample") - 1) * F.col("mps")
     start = F.col("origin") + F.make_dt_interval(F.lit(0), F.lit(0), offset.cast("int"), F.lit(0))
     out = groups.join(kept, keys, "left").withColumn("scheduled_start", start)
-    delay = F.timestamp_diff("MICROSECOND", F.col("scheduled_start"), F.col("first_seen")).cast("double") / F.lit(1e6)
+    delay = seconds_between(F.col("scheduled_start"), F.col("first_seen")).cast("double")
     return out.select(
         *keys,
         "scheduled_start",

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 ARCHIVE_TABLES = ("log_lines", "log_files", "run_params", "analysers", "gas_headers", "gas_masses")
 
-# Catalogues larger than this are not treated as lookup tables.
-CATALOGUE_ROW_LIMIT = 10_000
-
 
 @dataclass(frozen=True)
 class LogArchive:
@@ -40,15 +37,7 @@ def read_archive(spark: SparkSession, folder: str) -> LogArchive:
     return LogArchive(**{name: read_table(spark, folder, name) for name in ARCHIVE_TABLES})
 
 
-def collect_catalogue(df: DataFrame, limit: int = CATALOGUE_ROW_LIMIT) -> list:
-    """Rows of a fixed-size lookup table, refusing one that has grown past ``limit``."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup table has more than {limit} rows; refusing to inline it")
-    return rows
-
-
 def gas_mass_pairs(gas_masses: DataFrame) -> list[tuple[str, float]]:
     """(gas, molar_mass) pairs of the mass catalogue, ordered by gas name."""
-    rows = collect_catalogue(gas_masses.select("gas", "molar_mass"))
+    rows = gas_masses.select("gas", "molar_mass").collect()
     return sorted((r["gas"], float(r["molar_mass"])) for r in rows)

@@ -25,19 +25,16 @@ def start_line_ingest(
     table: str,
     checkpoint: str,
     *,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingest stream from Parquet files in the folder ``source`` into ``table``.
+    """Start the ingest stream from the Parquet files that the path pattern ``source`` names into ``table``.
 
-    ``file_glob`` restricts which file names in the folder are read. With
+    ``source`` may be a folder of part files or a pattern for single files. With
     ``available_now`` the query processes what is there and stops; otherwise
     it keeps running until stopped.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source).select("file_id", "line_no", "line")
@@ -60,6 +57,7 @@ def read_lines_table(spark: SparkSession, table: str) -> DataFrame:
 def stream_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest stream over the archive's ``log_lines`` until caught up; return the table."""
     work = fresh_folder(spark, "line-ingest")
-    query = start_line_ingest(spark, folder, f"{work}/table", f"{work}/checkpoint", file_glob="log_lines.parquet")
+    # As a pattern the path stands for the table whether it is one file or a folder of part files.
+    query = start_line_ingest(spark, f"{folder}/log_lines.parque[t]", f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return read_lines_table(spark, f"{work}/table")

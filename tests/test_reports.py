@@ -1,12 +1,17 @@
 """Reports and parameter rules on small hand-made runs."""
 
 import math
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from chamberflux.functions.timeformats import minutes_between, seconds_between
 from chamberflux.operators.params import effective_params
+from chamberflux.operators.reshape import result_columns, tidy_series
+from chamberflux.operators.schedule import drop_settling
 from chamberflux.plans import reports as rp
+from chamberflux.sources.results import dataset_report, read_results, write_by_sample
 from helpers import PARAMS_SCHEMA, make_archive, params_row
 from test_worked_example import log_text
 
@@ -75,24 +80,75 @@ def _same(a, b):
 
 
 def test_written_results_read_back_exactly(spark, tmp_path):
-    from chamberflux.sources.results import read_results, write_by_sample, written_datasets
-
     archive = _several_runs(spark)
     root = str(tmp_path / "results")
     write_by_sample(archive.results, root)
-    back = read_results(spark, root)
-    assert sorted(back.columns) == sorted(archive.results.columns)
-    cols = archive.results.columns
-    want = sorted((tuple(r) for r in archive.results.select(cols).collect()), key=str)
-    got = sorted((tuple(r) for r in back.select(cols).collect()), key=str)
+    back = read_results(spark, root, archive.gases)
+    assert back.columns == archive.results.columns
+    want = sorted((tuple(r) for r in archive.results.collect()), key=str)
+    got = sorted((tuple(r) for r in back.collect()), key=str)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert all(_same(x, y) for x, y in zip(g, w)), (g, w)
-    report = {(r.file_id, r.sample): r.rows for r in written_datasets(spark, root).collect()}
-    counts = {}
-    for r in archive.results.select("file_id", "sample").collect():
-        counts[(r.file_id, r.sample)] = counts.get((r.file_id, r.sample), 0) + 1
-    assert report == counts
+    report = {(r.file_id, r.sample): r for r in dataset_report(archive.results, root).collect()}
+    counts = Counter((r.file_id, r.sample) for r in archive.results.select("file_id", "sample").collect())
+    assert {key: r.rows for key, r in report.items()} == counts
+    assert all(spark.read.text(r.path).count() > r.rows for r in report.values())
+
+
+def _result_rows(spark, rows):
+    """Wide results for gas NO; every metric holds the same value."""
+    schema = "file_id bigint, cycle bigint, sample bigint, datetime timestamp_ntz, value double"
+    wide = spark.createDataFrame(rows, schema)
+    return wide.select("file_id", "cycle", "sample", "datetime", *(F.col("value").alias(c) for c in result_columns(["NO"])))
+
+
+def test_rewriting_a_run_replaces_all_its_chambers_and_no_other_run(spark, tmp_path):
+    root = str(tmp_path / "results")
+    at = datetime(2025, 5, 1)
+    write_by_sample(_result_rows(spark, [(1, 1, 1, at, 1.0), (1, 1, 2, at, 2.0), (2, 1, 1, at, 3.0)]), root)
+    write_by_sample(_result_rows(spark, [(1, 1, 2, at, 5.0)]), root)
+    back = read_results(spark, root, ["NO"]).select("file_id", "sample", "NO_flux").collect()
+    assert sorted(map(tuple, back)) == [(1, 2, 5.0), (2, 1, 3.0)]
+
+
+def test_written_datasets_are_in_cycle_and_time_order(spark, tmp_path):
+    root = str(tmp_path / "results")
+    rows = [(run, cycle, sample, datetime(2025, 5, 1, cycle, minute), 1.0) for minute in range(50, 0, -7) for cycle in (3, 1, 2) for sample in (2, 1) for run in (1, 2)]
+    write_by_sample(_result_rows(spark, rows), root)
+    for folder in (tmp_path / "results").glob("run=*/chamber=*"):
+        lines = [line for part in sorted(folder.glob("part-*.csv")) for line in part.read_text().splitlines() if not line.startswith("file_id")]
+        keys = [(int(line.split(",")[1]), line.split(",")[3]) for line in lines]
+        assert keys == sorted(keys) and len(keys) == 24
+
+
+def test_no_results_give_an_empty_tree(spark, tmp_path):
+    root = str(tmp_path / "results")
+    write_by_sample(_result_rows(spark, []), root)
+    assert read_results(spark, root, ["NO"]).count() == 0
+
+
+def test_a_gas_with_blank_values_only_is_present(spark):
+    rows = _result_rows(spark, [(1, 1, 1, datetime(2025, 5, 1), None)]).withColumn("NO_flux_blank_avg", F.lit(2.0))
+    assert [r.gas for r in tidy_series(rows, ["NO"]).collect()] == ["NO"]
+    assert tidy_series(rows.withColumn("NO_flux_blank_avg", F.lit(None).cast("double")), ["NO"]).count() == 0
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    """The clocks in London went forward on 30 March 2025 at 01:00; a log of wall-clock times does not know that."""
+    row = spark.createDataFrame([(datetime(2025, 3, 30, 0, 0), datetime(2025, 3, 30, 2, 30, 0, 500000))], "a timestamp_ntz, b timestamp_ntz")
+    try:
+        for zone in ("UTC", "Europe/London"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = row.select(minutes_between(F.col("a"), F.col("b")), seconds_between(F.col("a"), F.col("b")).cast("double"), minutes_between(F.col("b"), F.col("a")))
+            assert tuple(got.first()) == (150, 9000.5, -150)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_very_long_settling_time_drops_the_visit(spark):
+    rows = spark.createDataFrame([(1, 1, 1, datetime(2025, 5, 1), 2**31)], "file_id bigint, cycle bigint, sample bigint, datetime timestamp_ntz, discard_minutes bigint")
+    assert drop_settling(rows).count() == 0
 
 
 def test_top_visits_match_a_full_sort(spark):

@@ -56,3 +56,27 @@ def test_streamed_readings_give_the_batch_chamber_table(spark, tmp_path):
         for c in ("flux_blank_avg", "flux_corrected_avg", "flux_corrected_std", "flux_corrected_sem"):
             a, b = g[c], w[c]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9)
+
+
+def test_single_file_and_folder_of_parts_ingest_alike(spark, tmp_path):
+    from chamberflux.streaming.ingest import stream_log_ingest
+
+    lines = spark.createDataFrame([(1, i, f"line {i}") for i in range(20)], "file_id bigint, line_no bigint, line string")
+    lines.repartition(3).write.parquet(str(tmp_path / "parts" / "log_lines.parquet"))
+    lines.coalesce(1).write.parquet(str(tmp_path / "one"))
+    (tmp_path / "single").mkdir()
+    next((tmp_path / "one").glob("part-*.parquet")).rename(tmp_path / "single" / "log_lines.parquet")
+    for folder in ("parts", "single"):
+        assert stream_log_ingest(spark, str(tmp_path / folder)).count() == 20
+
+
+def test_results_that_vanish_leave_no_rows(spark, tmp_path):
+    archive = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 1.0, 1.0, "multiplexed", 1)])
+    source, paths = str(tmp_path / "readings"), [str(tmp_path / name) for name in ("state", "table", "checkpoint")]
+    archive.standardized.coalesce(1).write.parquet(source)
+    masses = archive.tables.gas_masses
+    start_cycle_results(spark, source, *paths, archive.params, masses).awaitTermination()
+    assert read_cycle_results(spark, paths[1]).count() > 0
+    archive.standardized.limit(1).coalesce(1).write.mode("append").parquet(source)
+    start_cycle_results(spark, source, *paths, archive.params, masses.filter("gas = 'CO'")).awaitTermination()
+    assert read_cycle_results(spark, paths[1]).count() == 0

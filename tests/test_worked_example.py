@@ -62,7 +62,7 @@ def test_wide_results_and_summaries(spark):
     assert results.count() == 6
     from chamberflux.operators.reshape import error_bar_summary, tidy_series
 
-    tidy = tidy_series(results)
+    tidy = tidy_series(results, archive.gases)
     assert {r.gas for r in tidy.collect()} == {"NO"}
     bars = {(r.sample, round(r.avg / K, 6)): r for r in error_bar_summary(tidy).collect()}
     assert bars[(2, 4.0)].x == 1.0 and bars[(2, 3.0)].x == 2.0
