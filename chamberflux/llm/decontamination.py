@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chamberflux.llm.texts import add_text_columns
+from chamberflux.llm.texts import add_text_columns, set_aside
 from chamberflux.llm.words import ALPHANUMERIC, Words, find_words, window_hashes
 from chamberflux.session import Workspace
 
@@ -122,8 +122,8 @@ def find_benchmark_words(
 
 def remove_benchmark_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without the contaminated ones; all others stay as they are."""
-    found = find_benchmark_words(docs, benchmark, window_words)
-    return found.filter(~F.col("contaminated")).select(*docs.columns)
+    docs, restored = set_aside(docs, "text")
+    return restored(find_benchmark_words(docs, benchmark, window_words).filter(~F.col("contaminated")))
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -143,9 +143,9 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_word
             result.append(text)
         return [pa.array(result, pa.string())]
 
-    found = find_benchmark_words(docs, benchmark, window_words)
-    trimmed = add_text_columns(found, "trimmed_text string", cut, "hit_words")
-    return trimmed.withColumn("text", F.col("trimmed_text")).select(*docs.columns)
+    docs, restored = set_aside(docs, "text")
+    trimmed = add_text_columns(find_benchmark_words(docs, benchmark, window_words), "trimmed_text string", cut, "hit_words")
+    return restored(trimmed.withColumn("text", F.col("trimmed_text")))
 
 
 def benchmark_overlap(spark, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chamberflux.llm.texts import quoted
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -44,7 +46,7 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 2, least_character
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_places")
     kept = F.array_join(F.transform(left, lambda i: F.col("_lines")[i]), "\n")
     return joined.select(
-        *docs.columns,
+        *quoted(docs.columns),
         F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("_places").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("kept_text"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chamberflux.llm.texts import set_aside
 from chamberflux.session import Workspace
 
 #: A word is a run of anything but ASCII white space.
@@ -87,8 +88,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repea
 
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repeats: float = 2.0) -> DataFrame:
     """The mixed corpus: every document as often as ``plan_mix`` says, with the columns of ``docs``."""
+    docs, restored = set_aside(docs, "doc_id", "text", "source")
     plan = plan_mix(docs, weights, share, most_repeats).filter("copies > 0")
-    return plan.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    return restored(plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
 
 
 def source_mix(spark, folder: str) -> DataFrame:

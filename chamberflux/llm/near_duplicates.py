@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chamberflux.llm.links import block_pairs, components, connect, whole_groups
+from chamberflux.llm.texts import set_aside
 from chamberflux.llm.words import NON_SPACE, binary_column, binary_rows, find_words, mix, text_slices, window_hashes
 from chamberflux.session import Workspace
 
@@ -222,11 +223,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
     """``docs`` with one row of every component, that with the smallest doc_id; fully repeated rows become one."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     rows = _grouped_rows(docs, shingle_words, similarity)
-    gone = rows.filter("not (first.doc_id <=> doc_id and first.text_hash = text_hash)")
+    gone = rows.filter("first is not null and not (first.doc_id <=> doc_id and first.text_hash = text_hash)")
     keys = {"_id": F.xxhash64(F.col("doc_id").cast("long")), "_text": F.xxhash64("text")}
     gone = gone.select(F.xxhash64("doc_id").alias("_id"), F.col("text_hash").alias("_text"))
-    return docs.withColumns(keys).join(gone, ["_id", "_text"], "left_anti").dropDuplicates(["_id", "_text"]).select(*docs.columns)
+    return restored(docs.withColumns(keys).join(gone, ["_id", "_text"], "left_anti").dropDuplicates(["_id", "_text"]))
 
 
 def near_duplicate_report(spark, folder: str) -> DataFrame:

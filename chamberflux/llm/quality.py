@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chamberflux.llm.texts import quoted
 from chamberflux.session import Workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -70,7 +71,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.size(places) - 1), F.lit(0), lambda total, i: total + F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - places[i], F.lit(3)))
     )
     return rows.select(
-        *docs.drop(*names).columns,
+        *quoted(docs.drop(*names).columns),
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chamberflux.llm.texts import add_text_columns
+from chamberflux.llm.texts import add_text_columns, set_aside
 
 Span = tuple[str, int, int]
 
@@ -52,7 +52,8 @@ def mask_spans(docs: DataFrame, kinds: Sequence[str], search: Callable[[str], li
             masked.append("".join([*parts, text[end:]]) if parts else text)
         return [pa.array(masked, pa.string())]
 
-    return add_text_columns(docs, "masked_text string", compute).withColumn("text", F.col("masked_text")).select(*docs.columns)
+    docs, restored = set_aside(docs, "text")
+    return restored(add_text_columns(docs, "masked_text string", compute).withColumn("text", F.col("masked_text")))
 
 
 def span_digests(found: DataFrame, kinds: Sequence[str]) -> DataFrame:

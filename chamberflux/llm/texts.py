@@ -11,6 +11,18 @@ from pyspark.sql.types import StructType
 from chamberflux.llm.words import text_slices
 
 
+def quoted(names: list[str]) -> list[str]:
+    """Column names that may hold dots, for ``select``."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but ``used`` renamed, so that no new column can clash with them, and a function that restores them."""
+    names = [name if name in used else f"_c{place}" for place, name in enumerate(docs.columns)]
+    original = docs.columns
+    return docs.toDF(*names), lambda result: result.select(*names).toDF(*original)
+
+
 def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa.Array]], *inputs: str) -> DataFrame:
     """All columns of ``docs`` and those of the DDL schema ``added``, which ``compute`` makes from a piece of column ``text``
     and of any columns named as ``inputs``.
