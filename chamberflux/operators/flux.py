@@ -4,18 +4,19 @@ All functions take long rows (one per line and gas) and a ``by`` tuple naming
 the columns that identify a run, ``("file_id",)`` by default. Extra leading
 keys (for example a parameter sweep) simply extend ``by``.
 
-Group values (blank means, visit statistics) come from ``groupBy`` partial
-aggregates joined back on their keys; with adaptive execution a hot key is
-split across tasks instead of landing in one window partition.
+A blank mean is the same for all rows of a visit and gas. So the rows are
+aggregated once per visit (``visit_fluxes``), and blanks, corrections and
+statistics follow from that small table (``correct_visits``). Only results with
+a row per reading join it back to the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chamberflux.functions.readings import MOLAR_VOLUME, NANO, UNIT_SCALE, flux
-from chamberflux.operators.params import MULTIPLEXED, SINGLE
+from chamberflux.operators.params import MULTIPLEXED
 
 FLUX_METRICS = (
     "flux",
@@ -26,6 +27,19 @@ FLUX_METRICS = (
     "flux_corrected_sem",
 )
 
+# Columns of the chamber flux table, one row per visit and gas.
+CHAMBER_COLUMNS = (
+    "file_id",
+    "cycle",
+    "sample",
+    "gas",
+    "rows",
+    "flux_blank_avg",
+    "flux_corrected_avg",
+    "flux_corrected_std",
+    "flux_corrected_sem",
+)
+
 
 def compute_flux(readings: DataFrame, gas_masses: DataFrame) -> DataFrame:
     """flux = concentration × flow_rate / soil_surface_area × molar_mass × 1e9.
@@ -71,92 +85,80 @@ def _is_blank():
     )
 
 
-def blank_means(fluxes: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """Mean flux of the blank per blank group and gas.
+def deviation_squares(value: Column) -> Column:
+    """Aggregate: sum of squared deviations from the mean of the non-null values; 0 if there are none."""
+    return F.coalesce(F.var_pop(value) * F.count(value), F.lit(0.0))
+
+
+def visit_fluxes(fluxes: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """One row per visit and gas with what blanks and statistics need of its fluxes.
+
+    Columns: by..., cycle, sample, gas, first_datetime, rows (null flux included),
+    readings (non-null flux), total (their sum, null if none), squares (see
+    ``deviation_squares``) and the run's blank_mode and blank_index.
+    """
+    return fluxes.groupBy(*by, "cycle", "sample", "gas").agg(
+        F.min("datetime").alias("first_datetime"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count("flux").alias("readings"),
+        F.sum("flux").alias("total"),
+        deviation_squares(F.col("flux")).alias("squares"),
+        F.first("blank_mode").alias("blank_mode"),
+        F.first("blank_index").alias("blank_index"),
+    )
+
+
+def blank_means(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Mean flux of the blank per blank group and gas, from ``visit_fluxes``.
 
     Columns: by..., gas, blank_key, blank_rows (rows, null flux included),
     flux_blank_avg (mean of non-null flux; NaN spreads; null if none).
     Multiplexed: the blank sample within each cycle. Single: every row of the
     blank cycle, whatever its sample, weighing equally.
     """
-    blanks = fluxes.filter(_is_blank()).withColumn("blank_key", _blank_key())
+    blanks = visits.filter(_is_blank()).withColumn("blank_key", _blank_key())
     return blanks.groupBy(*by, "gas", "blank_key").agg(
-        F.count(F.lit(1)).alias("blank_rows"), F.avg("flux").alias("flux_blank_avg")
+        F.sum("rows").alias("blank_rows"), F.try_divide(F.sum("total"), F.sum("readings")).alias("flux_blank_avg")
     )
 
 
-def subtract_blanks(fluxes: DataFrame, by: tuple[str, ...] = ("file_id",), keep_blank_rows: bool = False) -> DataFrame:
-    """Drop blank rows and add flux_blank_avg and flux_corrected to the rest.
-
-    A missing blank gives null corrections, not lost rows. With
-    ``keep_blank_rows`` the join also returns ``blank_rows`` (null when the
-    blank group had no rows at all).
-    """
-    means = blank_means(fluxes, by)
-    if not keep_blank_rows:
-        means = means.drop("blank_rows")
-    rest = fluxes.filter(~_is_blank()).withColumn("blank_key", _blank_key())
-    joined = rest.join(means, [*by, "gas", "blank_key"], "left").drop("blank_key")
-    return joined.withColumn("flux_corrected", F.col("flux") - F.col("flux_blank_avg"))
-
-
-def _stats_aggs():
-    return [
-        F.avg("flux_corrected").alias("flux_corrected_avg"),
-        F.stddev_samp("flux_corrected").alias("flux_corrected_std"),
-        F.count(F.lit(1)).alias("rows"),
-    ]
-
+def correct_visits(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """Chamber visits with their blank mean and the statistics of their corrected flux; blank visits are dropped.
 
-def _sem():
-    return F.col("flux_corrected_std") / F.sqrt(F.col("rows").cast("double"))
-
-
-def flux_statistics(corrected: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """Attach mean, sample deviation and standard error of flux_corrected per visit and gas to each row.
-
-    The standard error divides by the root of the row count including null
-    corrections; mean and deviation skip nulls.
+    Adds blank_rows, flux_blank_avg, flux_corrected_avg, flux_corrected_std and
+    flux_corrected_sem to ``visit_fluxes``. A missing blank gives null corrections,
+    not lost visits. Subtracting a finite blank leaves the deviation as it is; any
+    other makes it NaN. The standard error divides by the root of the row count
+    including null flux; mean and deviation skip nulls.
     """
-    keys = [*by, "cycle", "sample", "gas"]
-    stats = corrected.groupBy(*keys).agg(*_stats_aggs()).withColumn("flux_corrected_sem", _sem()).drop("rows")
-    return corrected.join(stats, keys, "left")
-
-
-def chamber_flux_table(corrected: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
-    """One row per visit and gas: rows, flux_blank_avg and the corrected-flux statistics."""
-    keys = [*by, "cycle", "sample", "gas"]
+    rest = visits.filter(~_is_blank()).withColumn("blank_key", _blank_key())
+    joined = rest.join(blank_means(visits, by), [*by, "gas", "blank_key"], "left").drop("blank_key")
+    blank, readings = F.col("flux_blank_avg"), F.col("readings")
+    deviation = F.sqrt(F.try_divide(F.col("squares"), readings - 1))
     return (
-        corrected.groupBy(*keys)
-        .agg(*_stats_aggs(), F.max("flux_blank_avg").alias("flux_blank_avg"))
-        .select(*keys, "rows", "flux_blank_avg", "flux_corrected_avg", "flux_corrected_std", _sem().alias("flux_corrected_sem"))
+        joined.withColumn("flux_corrected_avg", F.try_divide(F.col("total"), readings) - blank)
+        .withColumn("flux_corrected_std", F.when((readings > 1) & blank.isNotNull(), deviation + (blank - blank)))
+        .withColumn("flux_corrected_sem", F.col("flux_corrected_std") / F.sqrt(F.col("rows").cast("double")))
     )
 
 
-def missing_blanks(corrected: DataFrame) -> DataFrame:
-    """Cycles and gases whose correction is null, with why: no blank rows, or blank all null.
+def flux_statistics(fluxes: DataFrame, corrected_visits: DataFrame) -> DataFrame:
+    """Flux rows of chamber visits with flux_corrected and their visit's blank mean and statistics."""
+    keys = ["file_id", "cycle", "sample", "gas"]
+    per_visit = corrected_visits.select(
+        *keys, "flux_blank_avg", "flux_corrected_avg", "flux_corrected_std", "flux_corrected_sem"
+    )
+    joined = fluxes.join(per_visit, keys, "inner")
+    return joined.withColumn("flux_corrected", F.col("flux") - F.col("flux_blank_avg"))
 
-    ``corrected`` must come from ``subtract_blanks(..., keep_blank_rows=True)``.
-    """
-    affected = corrected.filter(F.col("flux_blank_avg").isNull())
+
+def missing_blanks(corrected_visits: DataFrame) -> DataFrame:
+    """Cycles and gases whose correction is null, with why: no blank rows, or blank all null."""
+    affected = corrected_visits.filter(F.col("flux_blank_avg").isNull())
     return affected.groupBy("file_id", "cycle", "gas").agg(
         F.first("blank_mode").alias("blank_mode"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("rows").alias("rows"),
         F.when(F.max(F.coalesce("blank_rows", F.lit(0))) == 0, F.lit("no_blank_rows"))
         .otherwise(F.lit("all_null"))
         .alias("reason"),
     )
-
-
-__all__ = [
-    "FLUX_METRICS",
-    "MULTIPLEXED",
-    "SINGLE",
-    "blank_means",
-    "chamber_flux_table",
-    "compute_flux",
-    "flux_per_ppm",
-    "flux_statistics",
-    "missing_blanks",
-    "subtract_blanks",
-]

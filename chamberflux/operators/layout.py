@@ -62,7 +62,8 @@ def detect_separators(facts: DataFrame, log_lines: DataFrame, chunk_rows: int =
     winner is the character whose 51st occurrence comes first; with neither
     reaching 51 the separator is null.
 
-    Running totals are taken over the narrow ``facts`` (see ``line_facts``);
+    Running totals are taken over the narrow ``facts`` (see ``line_facts``), and
+    only lines of the chunks where a count reaches its threshold are ordered;
     the text is read again only for the (at most two) lines per file where a
     count crosses the threshold, to find the character position within them.
     """
@@ -70,7 +71,12 @@ def detect_separators(facts: DataFrame, log_lines: DataFrame, chunk_rows: int =
         F.sum("tabs").cast("long").alias("tabs"), F.sum("commas").cast("long").alias("commas")
     )
     prefixed = running_totals_before(
-        facts.select("file_id", "line_no", "tabs", "commas"), ["file_id"], "line_no", ["tabs", "commas"], chunk_rows=chunk_rows
+        facts.select("file_id", "line_no", "tabs", "commas"),
+        ["file_id"],
+        "line_no",
+        ["tabs", "commas"],
+        reaching=SEPARATOR_THRESHOLD,
+        chunk_rows=chunk_rows,
     )
     k = F.lit(SEPARATOR_THRESHOLD)
     crossing = prefixed.select(

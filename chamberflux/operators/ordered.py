@@ -15,6 +15,8 @@ shuffled once, by (file, chunk), and the join reuses that partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,25 +88,29 @@ def running_totals_before(
     counts: Sequence[str],
     *,
     prefix: str = "before_",
+    reaching: int | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Add ``before_<count>``: the sum of ``count`` over all earlier rows in ``by``.
 
     Chunk sums are combined map-side, then turned into chunk offsets by a
-    window over the (small) chunk table; rows add their within-chunk sums.
+    window over the (small) chunk table; rows add their within-chunk sums. With
+    ``reaching`` set, only the chunks in which a total reaches that number are
+    ordered and returned.
     """
     by = list(by)
     d = df.withColumn(_CHUNK, _chunk_of(order, chunk_rows))
-    w_in = Window.partitionBy(*by, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    for c in counts:
-        d = d.withColumn(f"_in_{c}", F.coalesce(F.sum(c).over(w_in), F.lit(0)))
-
     sums = d.groupBy(*by, _CHUNK).agg(*[F.sum(c).alias(f"_sum_{c}") for c in counts])
     w_chunks = Window.partitionBy(*by).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
-        *by, _CHUNK, *[F.coalesce(F.sum(f"_sum_{c}").over(w_chunks), F.lit(0)).alias(f"_off_{c}") for c in counts]
+        "*", *[F.coalesce(F.sum(f"_sum_{c}").over(w_chunks), F.lit(0)).alias(f"_off_{c}") for c in counts]
     )
-    joined = d.join(offsets, [*by, _CHUNK], "left")
+    if reaching is not None:
+        reached = [(F.col(f"_off_{c}") < reaching) & (F.col(f"_off_{c}") + F.col(f"_sum_{c}") >= reaching) for c in counts]
+        offsets = offsets.filter(reduce(or_, reached))
+    joined = d.join(offsets, [*by, _CHUNK], "inner")
+    w_in = Window.partitionBy(*by, _CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return joined.select(
-        *df.columns, *[(F.col(f"_off_{c}") + F.col(f"_in_{c}")).cast("long").alias(prefix + c) for c in counts]
+        *df.columns,
+        *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0))).cast("long").alias(prefix + c) for c in counts],
     )

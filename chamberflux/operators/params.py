@@ -65,3 +65,17 @@ def effective_params(run_params: DataFrame) -> DataFrame:
         "file_id", *[F.col("p")[c].alias(c) for c in PARAM_COLUMNS], F.col("p.set_at").alias("set_at"), "versions"
     )
     return out.withColumn("status", F.when(params_valid(), F.lit("valid")).otherwise(F.lit("invalid")))
+
+
+def latest_versions(run_params: DataFrame) -> DataFrame:
+    """The current (age 0) and the previous (age 1) parameter version of each run, validated.
+
+    Columns: file_id, the parameters, set_at, versions, status (see
+    ``effective_params``) and age. The previous version is the current one of what
+    remains without the latest.
+    """
+    current = effective_params(run_params)
+    latest = current.select("file_id", F.col("set_at").alias("latest"))
+    older = run_params.join(latest, "file_id").filter(F.col("set_at") < F.col("latest")).drop("latest")
+    previous = effective_params(older).withColumn("versions", F.col("versions") + 1)
+    return current.withColumn("age", F.lit(0)).unionByName(previous.withColumn("age", F.lit(1)))

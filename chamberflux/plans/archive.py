@@ -56,9 +56,9 @@ class FluxArchive:
     file or visit. They are written once to a fresh folder under the session's
     checkpoint folder and read back, which cuts their lineage out of every
     downstream plan and gives the planner their real size when it chooses a
-    join strategy. The three per-line layers that several later stages read —
-    the distinct lines with their facts, the parsed data lines, and the long
-    flux table — are written once as well, so no consumer repeats their
+    join strategy. The per-line layers that several later stages read — the
+    distinct lines with their facts, the parsed data lines and, for results with
+    a row per reading, the long flux table — are written once as well, so no consumer repeats their
     shuffles. Everything else stays lazy.
     """
 
@@ -221,25 +221,28 @@ class FluxArchive:
 
     # ------------------------------------------------------------------ flux
     @cached_property
-    def fluxes(self) -> DataFrame:
-        """compute_flux rows with their run parameters (written once).
+    def flux_rows(self) -> DataFrame:
+        """compute_flux rows with their run parameters."""
+        return fx.compute_flux(self.settled_readings, self.tables.gas_masses)
 
-        The blank means and the rows they correct both start from here, so
-        writing it once keeps the parse-and-label chain from running twice.
-        """
-        return self._stage(fx.compute_flux(self.settled_readings, self.tables.gas_masses), "fluxes")
+    @cached_property
+    def visits(self) -> DataFrame:
+        """Chamber visits per gas with blank mean and corrected statistics (aggregated and written once)."""
+        return fx.correct_visits(self.visit_fluxes)
 
     @cached_property
-    def corrected(self) -> DataFrame:
-        return fx.subtract_blanks(self.fluxes, keep_blank_rows=True)
+    def visit_fluxes(self) -> DataFrame:
+        """One row per visit and gas, blanks included, with the sums of its fluxes (written once)."""
+        return self._stage(fx.visit_fluxes(self.flux_rows), "visit_fluxes")
 
     @cached_property
     def statistics(self) -> DataFrame:
-        return fx.flux_statistics(self.corrected)
+        """flux_statistics: flux rows of chamber visits with their correction and statistics.
 
-    @cached_property
-    def chamber_table(self) -> DataFrame:
-        return fx.chamber_flux_table(self.corrected)
+        The rows feed both the visit table and this result, so they are written once.
+        """
+        fluxes = self._stage(self.flux_rows, "fluxes")
+        return fx.flux_statistics(fluxes, fx.correct_visits(self._stage(fx.visit_fluxes(fluxes), "visit_fluxes")))
 
     @cached_property
     def gases(self) -> list[str]:
@@ -325,5 +328,4 @@ def chamber_table_from_readings(readings: DataFrame, params: DataFrame, gas_mass
     runs = sc.origins(lines).join(valid, "file_id", "inner")
     starts = sc.visit_starts(sc.label_cycles(lines, runs))
     settled = sc.drop_settling(sc.label_cycles(readings, runs), starts=starts)
-    corrected = fx.subtract_blanks(fx.compute_flux(settled, gas_masses))
-    return fx.chamber_flux_table(corrected)
+    return fx.correct_visits(fx.visit_fluxes(fx.compute_flux(settled, gas_masses))).select(*fx.CHAMBER_COLUMNS)

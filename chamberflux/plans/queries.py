@@ -26,17 +26,6 @@ from chamberflux.sources.tables import gas_mass_pairs, read_archive
 LINE_KEYS = ("file_id", "line_no")
 FLUX_ROW = ("file_id", "line_no", "cycle", "sample", "datetime", "gas", "flux")
 CORRECTED_ROW = (*FLUX_ROW, "flux_blank_avg", "flux_corrected")
-CHAMBER_ROW = (
-    "file_id",
-    "cycle",
-    "sample",
-    "gas",
-    "rows",
-    "flux_blank_avg",
-    "flux_corrected_avg",
-    "flux_corrected_std",
-    "flux_corrected_sem",
-)
 
 
 def archive(spark: SparkSession, folder: str) -> FluxArchive:
@@ -175,15 +164,15 @@ def visit_timing(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------- flux
 def compute_flux(spark: SparkSession, folder: str) -> DataFrame:
-    return archive(spark, folder).fluxes.select(*FLUX_ROW)
+    return archive(spark, folder).flux_rows.select(*FLUX_ROW)
 
 
 def blank_by_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return archive(spark, folder).corrected.filter(F.col("blank_mode") == MULTIPLEXED).select(*CORRECTED_ROW)
+    return archive(spark, folder).statistics.filter(F.col("blank_mode") == MULTIPLEXED).select(*CORRECTED_ROW)
 
 
 def blank_by_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    return archive(spark, folder).corrected.filter(F.col("blank_mode") == SINGLE).select(*CORRECTED_ROW)
+    return archive(spark, folder).statistics.filter(F.col("blank_mode") == SINGLE).select(*CORRECTED_ROW)
 
 
 def sample_blank_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +184,7 @@ def cycle_blank_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_blanks(spark: SparkSession, folder: str) -> DataFrame:
-    return fx.missing_blanks(archive(spark, folder).corrected)
+    return fx.missing_blanks(archive(spark, folder).visits)
 
 
 def flux_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,7 +194,7 @@ def flux_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chamber_flux_table(spark: SparkSession, folder: str) -> DataFrame:
-    return archive(spark, folder).chamber_table.select(*CHAMBER_ROW)
+    return archive(spark, folder).visits.select(*fx.CHAMBER_COLUMNS)
 
 
 def discard_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,6 +211,18 @@ def site_monthly_flux(spark: SparkSession, folder: str) -> DataFrame:
     return rp.site_monthly_flux(archive(spark, folder))
 
 
+def cumulative_emissions(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.cumulative_emissions(archive(spark, folder))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.correction_impact(archive(spark, folder))
+
+
+def analyser_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return rp.analyser_agreement(archive(spark, folder))
+
+
 def top_chamber_fluxes(spark: SparkSession, folder: str) -> DataFrame:
     return rp.top_chamber_fluxes(archive(spark, folder))
 

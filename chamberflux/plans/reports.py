@@ -8,7 +8,7 @@ execution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chamberflux.functions.timeformats import seconds_between
@@ -16,7 +16,7 @@ from chamberflux.operators import flux as fx
 from chamberflux.operators import schedule as sc
 from chamberflux.operators import timeaxis as ta
 from chamberflux.operators.ordered import previous_values
-from chamberflux.operators.params import MULTIPLEXED, SINGLE
+from chamberflux.operators.params import MULTIPLEXED, SINGLE, latest_versions
 from chamberflux.plans.archive import FluxArchive
 
 # Settling times tried by the sensitivity sweep, in minutes.
@@ -49,47 +49,113 @@ def file_sites(archive: FluxArchive) -> DataFrame:
 
 
 # --------------------------------------------------------------------- blanks
+def _blank_columns(is_blank: Column) -> list[Column]:
+    total, readings = F.sum(F.when(is_blank, F.col("total"))), F.sum(F.when(is_blank, F.col("readings")))
+    return [
+        F.coalesce(F.sum(F.when(is_blank, F.col("rows"))), F.lit(0)).alias("blank_rows"),
+        F.try_divide(total, readings).alias("flux_blank_avg"),
+    ]
+
+
 def sample_blank_means(archive: FluxArchive) -> DataFrame:
     """Blank chamber mean flux per run, cycle and gas of multiplexed runs."""
-    f = archive.fluxes.filter(F.col("blank_mode") == MULTIPLEXED)
-    is_blank = F.col("sample") == F.col("blank_index")
-    return f.groupBy("file_id", "cycle", "gas").agg(
-        F.count(F.when(is_blank, 1)).alias("blank_rows"), F.avg(F.when(is_blank, F.col("flux"))).alias("flux_blank_avg")
-    )
+    visits = archive.visit_fluxes.filter(F.col("blank_mode") == MULTIPLEXED)
+    return visits.groupBy("file_id", "cycle", "gas").agg(*_blank_columns(F.col("sample") == F.col("blank_index")))
 
 
 def cycle_blank_means(archive: FluxArchive) -> DataFrame:
     """Blank cycle mean flux per run and gas of single-blank runs."""
-    f = archive.fluxes.filter(F.col("blank_mode") == SINGLE)
-    is_blank = F.col("cycle") == F.col("blank_index")
-    return f.groupBy("file_id", "gas").agg(
-        F.count(F.when(is_blank, 1)).alias("blank_rows"), F.avg(F.when(is_blank, F.col("flux"))).alias("flux_blank_avg")
-    )
+    visits = archive.visit_fluxes.filter(F.col("blank_mode") == SINGLE)
+    return visits.groupBy("file_id", "gas").agg(*_blank_columns(F.col("cycle") == F.col("blank_index")))
 
 
 # -------------------------------------------------------------- flux summaries
-def visit_means(archive: FluxArchive) -> DataFrame:
-    """Per visit and gas: its corrected-flux mean and earliest datetime."""
-    return archive.corrected.groupBy("file_id", "cycle", "sample", "gas").agg(
-        F.avg("flux_corrected").alias("flux_corrected_avg"), F.min("datetime").alias("first_datetime")
-    )
-
-
 def site_monthly_flux(archive: FluxArchive) -> DataFrame:
     """Monthly mean of visit mean corrected flux per site and gas."""
-    visits = visit_means(archive).join(file_sites(archive).select("file_id", "site"), "file_id", "left")
+    visits = archive.visits.join(file_sites(archive).select("file_id", "site"), "file_id", "left")
     return visits.groupBy("site", "gas", F.date_format("first_datetime", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("visits"), F.avg(_finite(F.col("flux_corrected_avg"))).alias("mean_flux")
     )
 
 
+def cumulative_emissions(archive: FluxArchive) -> DataFrame:
+    """Gas emitted per square metre by each chamber over its run, by the trapezoid rule between visits.
+
+    Visits without a finite flux are left out and bridged; a single visit has no
+    emission. Uptake counts negative. Visits are ordered one chamber and gas of a
+    run at a time, over the visit table only.
+    """
+    visits = archive.visits.filter(_finite(F.col("flux_corrected_avg")).isNotNull())
+    keys = ["file_id", "sample", "gas"]
+    before = F.lag(F.struct("first_datetime", "flux_corrected_avg")).over(Window.partitionBy(*keys).orderBy("first_datetime"))
+    steps = visits.withColumn("before", before)
+    minutes = seconds_between(F.col("before.first_datetime"), F.col("first_datetime")).cast("double") / 60
+    mean = (F.col("before.flux_corrected_avg") + F.col("flux_corrected_avg")) / 2
+    return steps.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.min("first_datetime").alias("first_time"),
+        F.max("first_datetime").alias("last_time"),
+        F.sum(mean * minutes).alias("emission"),
+    )
+
+
+def correction_impact(archive: FluxArchive) -> DataFrame:
+    """Chamber fluxes of runs with corrected parameters, under the current and the previous version.
+
+    A visit found under one version only is 'added' or 'removed'. An invalid
+    version has no visits. Only runs with two versions or more are recomputed, both
+    versions in one pass.
+    """
+    versions = latest_versions(archive.tables.run_params).filter("versions > 1 and status = 'valid'")
+    by = ("age", "file_id")
+    runs = archive.work.stage(sc.origins(archive.datetimes).join(versions, "file_id"), "version_runs")
+    starts = archive.work.stage(sc.visit_starts(sc.label_cycles(archive.datetimes, runs), by), "version_starts")
+    settled = sc.drop_settling(sc.label_cycles(archive.standardized, runs), by, starts)
+    visits = archive.work.stage(fx.visit_fluxes(fx.compute_flux(settled, archive.tables.gas_masses), by), "version_visits")
+    before, after = F.col("age") == 1, F.col("age") == 0
+    found = fx.correct_visits(visits, by).groupBy("file_id", "cycle", "sample", "gas")
+    status = F.when(F.count("age") == 2, "both").when(F.max("age") == 0, "added").otherwise("removed")
+    return found.agg(
+        status.alias("status"),
+        F.max(F.when(before, F.col("flux_corrected_avg"))).alias("flux_before"),
+        F.max(F.when(after, F.col("flux_corrected_avg"))).alias("flux_after"),
+    )
+
+
+def analyser_agreement(archive: FluxArchive) -> DataFrame:
+    """Hourly mean concentrations of every two analysers of a site that measured the same gas in the same hours.
+
+    Readings are averaged per analyser, gas and hour before analysers meet, so the
+    join sees at most one row per analyser and hour.
+    """
+    readings = archive.standardized.filter(F.col("datetime").isNotNull() & _finite(F.col("concentration")).isNotNull())
+    placed = file_sites(archive).filter(F.col("analyser_id").isNotNull()).select("file_id", "analyser_id", "site")
+    hour = [F.to_date("datetime").alias("day"), F.hour("datetime").alias("hour")]
+    hourly = archive.work.stage(
+        readings.join(placed, "file_id").groupBy("site", "gas", "analyser_id", *hour).agg(F.avg("concentration").alias("mean")),
+        "hourly",
+    )
+    shared = ["site", "gas", "day", "hour"]
+    a = hourly.select(*shared, F.col("analyser_id").alias("analyser_a"), F.col("mean").alias("a"))
+    b = hourly.select(*shared, F.col("analyser_id").alias("analyser_b"), F.col("mean").alias("b"))
+    pairs = a.join(b, shared).filter("analyser_a < analyser_b")
+    varied = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return pairs.groupBy("site", "gas", "analyser_a", "analyser_b").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("a").alias("mean_a"),
+        F.avg("b").alias("mean_b"),
+        F.when(varied, correlation).alias("correlation"),
+    )
+
+
 def top_chamber_fluxes(archive: FluxArchive, k: int = 10) -> DataFrame:
     """The k visits with the largest mean corrected flux per gas (ties by file, cycle, sample).
 
     Candidates are first ranked within hash buckets of each gas, so no task
     ranks a whole gas; only k per bucket reach the final per-gas ranking.
     """
-    c = archive.chamber_table.filter(F.col("flux_corrected_avg").isNotNull() & ~F.isnan("flux_corrected_avg"))
+    c = archive.visits.filter(F.col("flux_corrected_avg").isNotNull() & ~F.isnan("flux_corrected_avg"))
     order = [F.col("flux_corrected_avg").desc(), "file_id", "cycle", "sample"]
     bucket = F.pmod(F.xxhash64("file_id", "cycle", "sample"), F.lit(TOP_K_BUCKETS))
     pre = (
@@ -103,34 +169,62 @@ def top_chamber_fluxes(archive: FluxArchive, k: int = 10) -> DataFrame:
 
 def flux_quantiles_approx(archive: FluxArchive, accuracy: int = 10000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of visit mean corrected flux per gas."""
-    c = archive.chamber_table.filter(_finite(F.col("flux_corrected_avg")).isNotNull())
+    c = archive.visits.filter(_finite(F.col("flux_corrected_avg")).isNotNull())
     q = F.percentile_approx("flux_corrected_avg", [0.05, 0.5, 0.95], accuracy)
     return c.groupBy("gas").agg(F.count(F.lit(1)).alias("visits"), q.alias("q")).select(
         "gas", "visits", F.col("q")[0].alias("p05"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p95")
     )
 
 
+def _survivors(minute: Column) -> Column:
+    """The sums of all readings of a visit that settled for ``minute`` minutes or more, null if there are none."""
+    bins = F.filter("bins", lambda b: b["settled"] >= minute)
+
+    def added(name: str, zero: Column, term=None) -> Column:
+        return F.aggregate(bins, zero, lambda total, b: total + (term(b) if term else F.coalesce(b[name], zero)))
+
+    rows, readings = added("rows", F.lit(0).cast("long")), added("readings", F.lit(0).cast("long"))
+    total = added("total", F.lit(0.0))
+    mean = F.try_divide(total, readings)
+
+    def squares(b: Column) -> Column:
+        gap = F.try_divide(b["total"], b["readings"]) - mean
+        return b["squares"] + F.coalesce(b["readings"] * gap * gap, F.lit(0.0))
+
+    return F.struct(
+        minute.cast("long").alias("discard_minutes"),
+        rows.alias("rows"),
+        readings.alias("readings"),
+        F.when(readings > 0, total).alias("total"),
+        added("squares", F.lit(0.0), squares).alias("squares"),
+    )
+
+
 def discard_sensitivity(archive: FluxArchive, sweep: tuple[int, ...] = DISCARD_SWEEP) -> DataFrame:
     """Chamber flux table recomputed with each settling time of ``sweep`` in place of the run's own.
 
-    Visit starts do not depend on the settling time, so each reading is
-    labelled once and fanned out only to the settling times it survives
-    (at most ``len(sweep)`` copies); blanks and statistics then group by the
-    settling time as one more key.
+    Visit starts do not depend on the settling time. Readings are aggregated once
+    per visit, gas and whole minute since its start; the few sums of a visit are
+    then combined for each settling time that it outlasts.
     """
     labelled = sc.label_cycles(archive.standardized, archive.runs).filter(
         F.col("cycle").isNotNull() & F.col("datetime").isNotNull()
     )
     joined = labelled.join(archive.visit_starts, ["file_id", "cycle", "sample"], "inner")
-    settled_for = F.floor(seconds_between(F.col("start"), F.col("datetime")) / 60)
-    lo, hi = min(sweep), max(sweep)
-    fanned = joined.withColumn("_upto", F.least(settled_for, F.lit(hi)).cast("int")).filter(F.col("_upto") >= lo)
-    fanned = fanned.withColumn(
-        "discard_minutes", F.explode(F.sequence(F.lit(lo), F.col("_upto")))
-    ).filter(F.col("discard_minutes").isin(*sweep)).withColumn("discard_minutes", F.col("discard_minutes").cast("long"))
+    minute = F.floor(seconds_between(F.col("start"), F.col("datetime")) / 60)
+    binned = joined.withColumn("settled", F.least(minute, F.lit(max(sweep))).cast("int")).drop("start")
+    by_minute = fx.visit_fluxes(fx.compute_flux(binned, archive.tables.gas_masses), ("file_id", "settled"))
+    per_visit = by_minute.groupBy("file_id", "cycle", "sample", "gas").agg(
+        F.first("blank_mode").alias("blank_mode"),
+        F.first("blank_index").alias("blank_index"),
+        F.collect_list(F.struct("settled", "rows", "readings", "total", "squares")).alias("bins"),
+    )
+    minutes = F.array(*[F.lit(minute) for minute in sweep])
+    swept = per_visit.select(
+        "file_id", "cycle", "sample", "gas", "blank_mode", "blank_index", F.inline(F.transform(minutes, _survivors))
+    )
     by = ("discard_minutes", "file_id")
-    fluxes = fx.compute_flux(fanned.drop("start", "_upto"), archive.tables.gas_masses)
-    table = fx.chamber_flux_table(fx.subtract_blanks(fluxes, by), by)
+    table = fx.correct_visits(archive.work.stage(swept.filter("rows > 0"), "swept"), by)
     return table.select(
         "discard_minutes", "file_id", "cycle", "sample", "gas", "rows", "flux_corrected_avg", "flux_corrected_sem"
     )
@@ -165,7 +259,7 @@ def analyser_daily_coverage(archive: FluxArchive) -> DataFrame:
     return joined.groupBy("analyser_id", F.to_date("datetime").alias("day")).agg(
         F.count_distinct("file_id").alias("files"),
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.date_trunc("minute", F.col("datetime"))).alias("minutes"),
+        F.count_distinct(F.hour("datetime"), F.minute("datetime")).alias("minutes"),
     )
 
 
@@ -244,17 +338,18 @@ def visit_timing(archive: FluxArchive) -> DataFrame:
 def run_row_counts(archive: FluxArchive) -> DataFrame:
     """Rows at each stage for every processed run."""
 
-    def per_file(df: DataFrame, name: str, expr=None) -> DataFrame:
-        agg = F.count(F.lit(1)) if expr is None else expr
-        return df.groupBy("file_id").agg(agg.alias(name))
+    def per_file(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("file_id").agg(F.count(F.lit(1)).alias(name))
 
     parts = [
         archive.layouts.filter(F.col("status") == "accepted").select("file_id", "data_lines"),
         per_file(archive.datetimes.filter(F.col("datetime").isNotNull()), "timestamps"),
         per_file(archive.settled_lines, "settled"),
-        per_file(archive.corrected, "after_blank", F.count_distinct("line_no")),
-        per_file(archive.chamber_table, "groups"),
-        per_file(archive.results, "result_rows"),
+        archive.statistics.groupBy("file_id").agg(
+            F.count_distinct("line_no").alias("after_blank"),
+            F.count_distinct("cycle", "sample", "gas").alias("groups"),
+            F.count_distinct("cycle", "sample", "datetime").alias("result_rows"),
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:

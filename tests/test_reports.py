@@ -20,7 +20,7 @@ def test_sensitivity_at_own_settling_time_equals_chamber_table(spark):
     archive = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 1.0, 1.0, "multiplexed", 1)])
     sweep = rp.discard_sensitivity(archive)
     own = {(r.cycle, r.sample, r.gas): r for r in sweep.filter(F.col("discard_minutes") == 1).collect()}
-    table = {(r.cycle, r.sample, r.gas): r for r in archive.chamber_table.collect()}
+    table = {(r.cycle, r.sample, r.gas): r for r in archive.visits.collect()}
     assert own.keys() == table.keys()
     for k, t in table.items():
         assert own[k].rows == t.rows
@@ -35,11 +35,11 @@ def test_sensitivity_at_own_settling_time_equals_chamber_table(spark):
 
 def test_blank_beyond_the_samples_gives_null_corrections(spark):
     archive = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 1.0, 1.0, "multiplexed", 5)])
-    corrected = archive.corrected.collect()
+    corrected = archive.statistics.collect()
     assert corrected and all(r.flux_blank_avg is None and r.flux_corrected is None for r in corrected)
     from chamberflux.operators.flux import missing_blanks
 
-    reasons = {(r.cycle, r.reason) for r in missing_blanks(archive.corrected).collect()}
+    reasons = {(r.cycle, r.reason) for r in missing_blanks(archive.visits).collect()}
     assert reasons == {(1, "no_blank_rows"), (2, "no_blank_rows")}
 
 
@@ -154,7 +154,7 @@ def test_a_very_long_settling_time_drops_the_visit(spark):
 def test_top_visits_match_a_full_sort(spark):
     archive = _several_runs(spark)
     got = [(r.gas, r.rank, r.file_id, r.cycle, r.sample) for r in rp.top_chamber_fluxes(archive, k=2).collect()]
-    rows = [r for r in archive.chamber_table.collect() if r.flux_corrected_avg is not None and not math.isnan(r.flux_corrected_avg)]
+    rows = [r for r in archive.visits.collect() if r.flux_corrected_avg is not None and not math.isnan(r.flux_corrected_avg)]
     want = []
     for gas in sorted({r.gas for r in rows}):
         ranked = sorted((r for r in rows if r.gas == gas), key=lambda r: (-r.flux_corrected_avg, r.file_id, r.cycle, r.sample))
@@ -164,7 +164,7 @@ def test_top_visits_match_a_full_sort(spark):
 
 def test_quantiles_are_within_one_percent_of_rank(spark):
     archive = _several_runs(spark)
-    values = sorted(r.flux_corrected_avg for r in archive.chamber_table.collect() if r.flux_corrected_avg is not None)
+    values = sorted(r.flux_corrected_avg for r in archive.visits.collect() if r.flux_corrected_avg is not None)
     row = rp.flux_quantiles_approx(archive).collect()[0]
     assert row.visits == len(values)
     for q, v in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):

@@ -48,7 +48,7 @@ def test_streamed_readings_give_the_batch_chamber_table(spark, tmp_path):
     )
     query.awaitTermination()
     got = {(r.file_id, r.cycle, r.sample, r.gas): r for r in read_cycle_results(spark, str(tmp_path / "table")).collect()}
-    want = {(r.file_id, r.cycle, r.sample, r.gas): r for r in archive.chamber_table.collect()}
+    want = {(r.file_id, r.cycle, r.sample, r.gas): r for r in archive.visits.collect()}
     assert got.keys() == want.keys()
     for k, w in want.items():
         g = got[k]

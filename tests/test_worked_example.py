@@ -32,7 +32,7 @@ def log_text():
 )
 def test_chamber_table_matches_hand_computation(spark, mode, expected):
     archive = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 1.0, 1.0, mode, 1)])
-    rows = archive.chamber_table.filter(F.col("gas") == "NO").collect()
+    rows = archive.visits.filter(F.col("gas") == "NO").collect()
     got = {(r.cycle, r.sample): r for r in rows}
     assert set(got) == set(expected)
     for key, (n, blank, mean, std, sem) in expected.items():
@@ -47,8 +47,8 @@ def test_chamber_table_matches_hand_computation(spark, mode, expected):
 def test_doubling_flow_doubles_every_flux(spark):
     base = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 1.0, 1.0, "multiplexed", 1)])
     double = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 2.0, 1.0, "multiplexed", 1)])
-    a = {(r.cycle, r.sample): r.flux_corrected_avg for r in base.chamber_table.collect()}
-    b = {(r.cycle, r.sample): r.flux_corrected_avg for r in double.chamber_table.collect()}
+    a = {(r.cycle, r.sample): r.flux_corrected_avg for r in base.visits.collect()}
+    b = {(r.cycle, r.sample): r.flux_corrected_avg for r in double.visits.collect()}
     assert a.keys() == b.keys()
     for k in a:
         assert math.isclose(b[k], 2 * a[k], rel_tol=1e-12)
@@ -70,7 +70,7 @@ def test_wide_results_and_summaries(spark):
 
 def test_plans_stay_in_the_jvm_and_never_pair_rows(spark):
     archive = make_archive(spark, {1: log_text()}, [params_row(1, 2, 2, 4, 1, 1.0, 1.0, "multiplexed", 1)])
-    for df in (archive.results, archive.chamber_table, archive.time_candidates):
+    for df in (archive.results, archive.visits, archive.time_candidates):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
