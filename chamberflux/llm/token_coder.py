@@ -21,7 +21,7 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 
 _HEADER = struct.Struct("<4sIII")  # mark, number of blocks, different ids, bytes of the compressed table
 _MARK = b"MIX1"
@@ -48,59 +48,61 @@ def _frequencies(counts: np.ndarray) -> np.ndarray:
 
 
 class _Mixture:
-    """Predictions for one id of each of many blocks; both directions of the coder feed it the same ids."""
+    """Predictions for one id of each of many blocks; both directions of the coder feed it the same ids.
+
+    Arrays of two rows hold the order-1 model in the first and the order-2 model in the second.
+    """
 
     def __init__(self, blocks: int, frequencies: np.ndarray):
         self.frequencies = frequencies
         self.below = np.concatenate([[0], np.cumsum(frequencies)])
-        self.guesses = np.zeros((2, blocks * _SLOTS), np.int32)  # last id to follow a context, times 4, plus trust in it
-        self.success = np.full((2, blocks * 4), 1024, np.int32)  # how often guesses of this trust are right, of 4096
-        self.one_back = np.zeros(blocks, np.int64)
-        self.two_back = np.zeros(blocks, np.int64)
-        self.base = np.arange(blocks) * _SLOTS
-        self.trust_base = np.arange(blocks) * 4
+        self.guesses = np.zeros(2 * blocks * _SLOTS, np.int32)  # last id to follow a context, times 4, plus trust in it
+        self.success = np.full(2 * blocks * 4, 1024, np.int32)  # how often guesses of this trust are right, of 4096
+        self.context = np.zeros((2, blocks), np.int64)
+        self.previous = np.zeros(blocks, np.int64)
+        models = np.arange(2 * blocks).reshape(2, blocks)
+        self.base, self.trust_base = models * _SLOTS, models * 4
 
     def predict(self, n: int) -> None:
         """Look up the guesses of the first ``n`` blocks and their weights."""
-        one, two = self.one_back[:n], self.two_back[:n]
-        self.places = (self.base[:n] + (one * 40503 >> 4 & _SLOTS - 1), self.base[:n] + ((one * 40503 + two * 30011) >> 4 & _SLOTS - 1))
-        self.found = tuple(self.guesses[k][place] for k, place in enumerate(self.places))
-        self.trusts = tuple(self.trust_base[:n] + (found & 3) for found in self.found)
-        self.rates = tuple(self.success[k][trust] for k, trust in enumerate(self.trusts))
+        self.places = self.base[:, :n] + (self.context[:, :n] >> 4 & _SLOTS - 1)
+        self.found = self.guesses.take(self.places)
+        self.guess, self.trust = self.found >> 2, self.found & 3
+        self.trusts = self.trust_base[:, :n] + self.trust
+        self.rates = self.success.take(self.trusts)
         second = self.rates[1] * (_SHARES - 1) >> 12
         first = self.rates[0] * (_SHARES - 1 - second) >> 12
-        self.base_share = (_SHARES - first - second).astype(np.int64)
-        self.first, self.second = self.found[0] >> 2, self.found[1] >> 2
-        self.first_weight = first.astype(np.int64) << _FREQUENCY_BITS
-        self.second_weight = second.astype(np.int64) << _FREQUENCY_BITS
+        self.base_share = _SHARES - first - second
+        self.weights = first << _FREQUENCY_BITS, second << _FREQUENCY_BITS
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each symbol's part of the range begins, and its size."""
-        start = self.below[symbols] * self.base_share
-        start += self.first_weight * (self.first < symbols) + self.second_weight * (self.second < symbols)
-        size = self.frequencies[symbols] * self.base_share
-        size += self.first_weight * (self.first == symbols) + self.second_weight * (self.second == symbols)
+        start = self.below.take(symbols) * self.base_share
+        size = self.frequencies.take(symbols) * self.base_share
+        for guess, weight in zip(self.guess, self.weights, strict=True):
+            start += weight * (guess < symbols)
+            size += weight * (guess == symbols)
         return start, size
 
     def symbol_at(self, value: np.ndarray, by_frequency: np.ndarray) -> np.ndarray:
         """The symbol whose part holds ``value``: take off the guesses that lie below it, then look the rest up."""
-        rest = value.copy()
-        within = np.full(len(value), -1)
-        for guess, weight in ((self.first, self.first_weight), (self.second, self.second_weight)):
-            start, size = self.interval(guess)
-            within = np.where((value >= start) & (value < start + size), guess, within)
-            rest -= weight * (value >= start + size)
-        return np.where(within >= 0, within, by_frequency[np.clip(rest // self.base_share, 0, len(by_frequency) - 1)])
+        start, size = self.interval(self.guess)
+        above = value >= start + size
+        rest = value - self.weights[0] * above[0] - self.weights[1] * above[1]
+        symbols = by_frequency.take((rest / self.base_share).astype(np.int64), mode="clip")
+        for guess, inside in zip(self.guess, (value >= start) & ~above, strict=True):
+            np.copyto(symbols, guess, where=inside)
+        return symbols
 
     def learn(self, symbols: np.ndarray) -> None:
-        for k, place in enumerate(self.places):
-            found = self.found[k]
-            trust, right = found & 3, (found >> 2) == symbols
-            self.guesses[k][place] = np.where(right, found + (trust < 3), np.where(trust > 0, found - 1, symbols << 2))
-            self.success[k][self.trusts[k]] = self.rates[k] + ((right * 4095 - self.rates[k]) >> 4)
+        right = self.guess == symbols
+        weaker = np.where(self.trust > 0, self.found - 1, symbols << 2)
+        self.guesses[self.places] = np.where(right, self.found + (self.trust < 3), weaker)
+        self.success[self.trusts] = self.rates + ((right * np.int32(4095) - self.rates) >> 4)
         n = len(symbols)
-        self.two_back[:n] = self.one_back[:n]
-        self.one_back[:n] = symbols
+        self.context[0, :n] = symbols * 40503
+        self.context[1, :n] = self.context[0, :n] + self.previous[:n] * 30011
+        self.previous[:n] = symbols
 
 
 def _narrow(low: np.ndarray, width: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
