@@ -177,29 +177,32 @@ def flux_quantiles_approx(archive: FluxArchive, accuracy: int = 10000) -> DataFr
 
 
 def _survivors(minute: Column) -> Column:
-    """The sums of all readings of a visit that settled for ``minute`` minutes or more, null if there are none."""
+    """The readings of a visit that settled for ``minute`` minutes or more: their bins and sums."""
     bins = F.filter("bins", lambda b: b["settled"] >= minute)
 
-    def added(name: str, zero: Column, term=None) -> Column:
-        return F.aggregate(bins, zero, lambda total, b: total + (term(b) if term else F.coalesce(b[name], zero)))
-
-    rows, readings = added("rows", F.lit(0).cast("long")), added("readings", F.lit(0).cast("long"))
-    total = added("total", F.lit(0.0))
-    mean = F.try_divide(total, readings)
-
-    def squares(b: Column) -> Column:
-        gap = F.try_divide(b["total"], b["readings"]) - mean
-        return b["squares"] + F.coalesce(b["readings"] * gap * gap, F.lit(0.0))
+    def added(name: str, zero: Column) -> Column:
+        return F.aggregate(bins, zero, lambda total, b: total + F.coalesce(b[name], zero))
 
+    count = F.lit(0).cast("long")
     return F.struct(
         minute.cast("long").alias("discard_minutes"),
-        rows.alias("rows"),
-        readings.alias("readings"),
-        F.when(readings > 0, total).alias("total"),
-        added("squares", F.lit(0.0), squares).alias("squares"),
+        bins.alias("left"),
+        added("rows", count).alias("rows"),
+        added("readings", count).alias("readings"),
+        added("total", F.lit(0.0)).alias("total"),
     )
 
 
+def _squares() -> Column:
+    """Squared deviations from the mean of all surviving readings, from those within each bin."""
+
+    def about_mean(b: Column) -> Column:
+        gap = F.try_divide(b["total"], b["readings"]) - F.try_divide("total", "readings")
+        return b["squares"] + F.coalesce(b["readings"] * gap * gap, F.lit(0.0))
+
+    return F.aggregate("left", F.lit(0.0), lambda total, b: total + about_mean(b))
+
+
 def discard_sensitivity(archive: FluxArchive, sweep: tuple[int, ...] = DISCARD_SWEEP) -> DataFrame:
     """Chamber flux table recomputed with each settling time of ``sweep`` in place of the run's own.
 
@@ -223,8 +226,9 @@ def discard_sensitivity(archive: FluxArchive, sweep: tuple[int, ...] = DISCARD_S
     swept = per_visit.select(
         "file_id", "cycle", "sample", "gas", "blank_mode", "blank_index", F.inline(F.transform(minutes, _survivors))
     )
+    sums = swept.filter("rows > 0").withColumns({"squares": _squares(), "total": F.when(F.col("readings") > 0, F.col("total"))})
     by = ("discard_minutes", "file_id")
-    table = fx.correct_visits(archive.work.stage(swept.filter("rows > 0"), "swept"), by)
+    table = fx.correct_visits(archive.work.stage(sums.drop("left"), "swept"), by)
     return table.select(
         "discard_minutes", "file_id", "cycle", "sample", "gas", "rows", "flux_corrected_avg", "flux_corrected_sem"
     )
