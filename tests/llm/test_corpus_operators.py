@@ -142,6 +142,15 @@ def test_junk_is_an_outlier_among_clean_texts(spark):
     assert {r.doc_id for r in found if not r.kept} == set(range(6))
 
 
+def test_texts_of_small_groups_are_judged(spark):
+    chance = random.Random(4)
+    text = lambda mark, top=10**6: " ".join(f"{chance.randrange(top // 10, top)}{mark}" for _ in range(80))
+    rows = [(i, text("%%%" if i < 4 else ""), "en", f"site{i % 10}") for i in range(60)]
+    rows += [(60 + i, text("%%%" if i < 1 else "", 10**9), "fi", "web") for i in range(8)]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {0, 1, 2, 3, 60} and all(r.distance is not None for r in found)
+
+
 def test_tokens_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
