@@ -2,7 +2,7 @@
 
 Every text is described by a vector of transformed statistics. Per language and
 source, a minimum-covariance-determinant estimate finds the centre and spread of
-the most compact part of the texts, so that junk does not widen the norm it is
+the most compact half of the texts, so that junk does not widen the norm it is
 measured against, and texts far from it are rejected. Where a language and source
 have too few texts for a norm of their own, that of the language or of all texts
 is taken.
@@ -22,7 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
 #: Share of a group's texts that its centre and spread are taken from, and steps towards the most compact such share.
-COMPACT_SHARE = 0.75
+#: With half of them, the norm holds as long as junk is the smaller part of a group.
+COMPACT_SHARE = 0.5
 CONCENTRATION_STEPS = 3
 #: Squared distances above this are rejected: one in a million of normally distributed texts.
 MOST_DISTANCE = 33.4
@@ -130,6 +131,14 @@ def _with_distance(rows: DataFrame, norms: DataFrame, keys: list[str], names: li
     return joined.select(*rows.columns, distance.alias("distance"))
 
 
+def _compact_limit(values: int) -> Column:
+    """Largest distance in the compact share. Vectors of n values need n + 1 texts more than that for a spread, which only tells in small groups."""
+    steps = 10
+    shares = [COMPACT_SHARE + (1 - COMPACT_SHARE) * i / steps for i in range(steps + 1)]
+    more = F.least(F.round((values + 1) * steps / F.count("*")), F.lit(steps)).cast("int")
+    return F.get(F.percentile_approx("distance", shares, 1000), more)
+
+
 def outlier_distances(rows: DataFrame, members: DataFrame, keys: list[str], names: list[str], work: Workspace) -> DataFrame:
     """``rows`` with the robust squared ``distance`` from the norm that the vectors in ``members`` set for their group.
 
@@ -143,7 +152,7 @@ def outlier_distances(rows: DataFrame, members: DataFrame, keys: list[str], name
     scaled = [((F.col(n) - F.col(f"mid_{n}")[1]) / ((F.col(f"mid_{n}")[2] - F.col(f"mid_{n}")[0]) / 1.35 + FEATURES[n][1])) ** 2 for n in names]
     measured = members.join(middle, _same(keys)).select(*members.columns, sum(scaled[1:], scaled[0]).alias("distance"))
     for _ in range(CONCENTRATION_STEPS):
-        limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", COMPACT_SHARE, 1000).alias("limit"))
+        limits = measured.groupBy(*keys).agg(_compact_limit(len(names)).alias("limit"))
         limits = work.stage(limits.select(*_as_others(keys), "limit"), "limits")
         compact = measured.join(limits, _same(keys)).filter("distance <= limit").select(*members.columns)
         norms = work.stage(_moments(compact, keys, names), "norms")

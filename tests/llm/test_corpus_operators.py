@@ -142,6 +142,16 @@ def test_junk_is_an_outlier_among_clean_texts(spark):
     assert {r.doc_id for r in found if not r.kept} == set(range(6))
 
 
+def test_junk_may_be_a_third_of_a_group(spark):
+    chance = random.Random(5)
+    text = lambda mark: " ".join(f"{chance.randrange(10**6):x}{mark}" for _ in range(80))
+    junk = text("%%%")
+    rows = [(i, text("%%%") if i < 40 else text(""), "en", "varied") for i in range(120)]
+    rows += [(200 + i, f"{junk} {i}" if i < 40 else text(""), "en", "copies") for i in range(120)]
+    found = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {*range(40), *range(200, 240)}
+
+
 def test_texts_of_small_groups_are_judged(spark):
     chance = random.Random(4)
     text = lambda mark, top=10**6: " ".join(f"{chance.randrange(top // 10, top)}{mark}" for _ in range(80))
