@@ -114,7 +114,7 @@ def _cues() -> ahocorasick.Automaton:
 
 
 def secret_spans(text: str) -> list[Span]:
-    """All spans of ``KINDS``; a value found by its guess cost is left out where a plain kind covers it already."""
+    """All spans of ``KINDS``; a value found by its guess cost is left out where one of a plain kind covers all of it."""
     found = [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     lower = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")  # A-Z only, so places stay the same
@@ -129,7 +129,7 @@ def secret_spans(text: str) -> list[Span]:
     for start in starts:
         if start >= end and (m := _CREDENTIAL.match(text, start)):
             end = m.end()
-            if not any(a < end and m.start(1) < b for _, a, b in plain) and guess_bits(m[1]) >= LEAST_BITS:
+            if not any(a <= m.start(1) and end <= b for _, a, b in plain) and guess_bits(m[1]) >= LEAST_BITS:
                 found.append(("guess", *m.span(1)))
     return found
 

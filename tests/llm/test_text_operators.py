@@ -95,6 +95,13 @@ def test_guess_cost_tells_random_strings_from_common_ones():
     assert guess_bits("x7" * 50_000) < 60
 
 
+def test_a_partly_covered_password_is_found_whole():
+    for value in ("CorrectHorse12!Xk9$vQ2#zR7", "Xk9$vQ2#0123456789abcdef!zR7"):  # made up
+        text = f"password={value} here"
+        assert ("guess", 9, 9 + len(value)) in secret_spans(text)
+    assert [s[0] for s in secret_spans("password=Xk9mQ2vLp7Wz4Rt8 here")] == ["assign"]
+
+
 @pytest.mark.parametrize("kind", ["empty", "one", "same", "random", "skewed", "repeating"])
 def test_token_ids_survive_the_coder(kind):
     chance = np.random.default_rng(0)
