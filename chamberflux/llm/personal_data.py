@@ -26,7 +26,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"[^\s/:@]{1,256}:[^\s/@]{1,256}(?=@[A-Za-z0-9])")
+# No part holds a slash, so a scan from one "://" ends before the next, however long user and password are.
+_LOGIN = re.compile(r"[^\s/:@]++:[^\s/@]++(?=@[A-Za-z0-9])")
 _IBAN = re.compile(r"[\s:#.]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 _ACCOUNT = re.compile(r"(?: ?(?:no|nr|num|number|nummer|id))?[\s:#.]{1,4}([0-9](?:[ -]?[0-9]){5,16})(?![0-9])", re.I | re.A)
 

@@ -75,6 +75,12 @@ def test_cues_announce_more_personal_data():
     assert "iban" not in {kind for kind, *_ in personal_spans("IBAN: DE89 3704 0044 0532 0130 01")}
 
 
+def test_logins_have_any_length():
+    password = "eyJ0eXAi.x-Y_" * 100  # made up
+    text = f"clone https://ann:{password}@files.example/a or https://{'b' * 300}:pw@files.example"
+    assert [text[a:b] for kind, a, b in personal_spans(text) if kind == "login"] == [f"ann:{password}", "b" * 300 + ":pw"]
+
+
 def test_secrets_match_plain_patterns():
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     parts = ["PassWord", "token", "api_key", "API", "key", "=", ":", " ", "'", "abcdef0123", "0", "AKIA", "ZZZZZZZZ", "é", "secret"]
