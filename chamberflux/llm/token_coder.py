@@ -36,7 +36,11 @@ _WORD = np.uint64(16)
 
 
 class BlockDamagedError(ValueError):
-    """The checksum of a block does not fit its ids."""
+    """The checksums of the blocks numbered in ``damaged`` do not fit; ``sound`` has the ids of each other block by its number."""
+
+    def __init__(self, damaged: list[int], sound: dict[int, np.ndarray]):
+        super().__init__(f"damaged blocks: {', '.join(map(str, damaged))}")
+        self.damaged, self.sound = damaged, sound
 
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
@@ -156,7 +160,7 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> bytes:
 
 
 def decode(record: bytes) -> np.ndarray:
-    """The ids of a record; raises ``BlockDamagedError`` if a checksum does not fit."""
+    """The ids of a record; raises ``BlockDamagedError``, which holds the sound blocks, if a checksum does not fit."""
     mark, blocks, known, table_size = _HEADER.unpack_from(record)
     if mark != _MARK:
         raise ValueError("not a record of token ids")
@@ -190,8 +194,8 @@ def decode(record: bytes) -> np.ndarray:
             value[small] = value[small] << _WORD | code[np.minimum(place[small], len(code) - 1)]
             place[small] += 1
     result = ids[steps.T.ravel()[: lengths.sum()]]
-    for block, (length, _, crc) in enumerate(index):
-        start = block * int(lengths[0])
-        if zlib.crc32(result[start : start + length].astype("<u4")) != crc:
-            raise BlockDamagedError(f"block {block} is damaged")
+    parts = np.split(result, np.cumsum(lengths)[:-1])
+    damaged = [block for block, part in enumerate(parts) if zlib.crc32(part.astype("<u4")) != index[block, 2]]
+    if damaged:
+        raise BlockDamagedError(damaged, {block: part for block, part in enumerate(parts) if block not in damaged})
     return result

@@ -133,6 +133,16 @@ def test_a_damaged_block_is_noticed():
         decode(bytes(record))
 
 
+def test_blocks_beside_a_damaged_one_are_read():
+    ids = np.arange(6000, dtype=np.uint32) % 97
+    record = bytearray(encode(ids))
+    record[-100] ^= 255  # damaged on purpose
+    with pytest.raises(BlockDamagedError) as error:
+        decode(bytes(record))
+    assert error.value.damaged == [5] and sorted(error.value.sound) == [0, 1, 2, 3, 4]
+    assert np.array_equal(np.concatenate([error.value.sound[i] for i in range(5)]), ids[:5120])
+
+
 def test_forward_backward_is_exact_across_segments():
     chance = np.random.default_rng(0)
     first = np.cumsum([0, 1, 5, 64, 65, 0, 200, 700])
