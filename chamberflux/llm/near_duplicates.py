@@ -4,7 +4,7 @@
    class; from here on a class counts once, however many copies it has.
 2. A class gets a signature of 32 MinHash values of 16 bits. Signatures of two
    sets with similarity 0.8 differ in 6.4 places on average, and in more than
-   15 with a probability of about 0.00005.
+   15 with a probability of about 0.00014.
 3. The signature is cut into 8 chunks of 4 values. Two signatures that differ in
    at most 15 places have a chunk with at most one difference (pigeonhole), so
    every chunk is indexed four times, each time without one of its values:
