@@ -23,7 +23,7 @@ def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFra
     return docs.toDF(*names), lambda result: result.select(*names).toDF(*original)
 
 
-def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa.Array]], *inputs: str) -> DataFrame:
+def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa.Array]], *inputs: str, text: str = "text") -> DataFrame:
     """All columns of ``docs`` and those of the DDL schema ``added``, which ``compute`` makes from a piece of column ``text``
     and of any columns named as ``inputs``.
 
@@ -36,13 +36,13 @@ def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa
     kept = [(i, name) for i, name in enumerate(docs.columns) if name.lower() not in taken]
     numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns)))).select(*(f"c{i}" for i, _ in kept))
     columns = [name for _, name in kept]
-    text, *others = (columns.index(name) for name in ("text", *inputs))
+    main, *others = (columns.index(name) for name in (text, *inputs))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in text_slices(batch.column(text)):
+            for start, length in text_slices(batch.column(main)):
                 part = batch.slice(start, length)
-                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(text), *map(part.column, others))], names)
+                yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(main), *map(part.column, others))], names)
 
     schema = StructType([*numbered.schema.fields, *new.fields])
     names = schema.names

@@ -100,8 +100,9 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
 
 
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges (start, length) of texts with about ``most_bytes`` together; a longer text stands alone."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    """Ranges (start, length) of texts, or of lists of 32-bit numbers, with about ``most_bytes`` together; a longer one stands alone."""
+    sizes = pc.multiply(pc.list_value_length(texts), 4) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    sizes = sizes.fill_null(0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes)
     start = 0
     while start < len(texts):
