@@ -209,11 +209,13 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All columns of ``docs`` and ``lang_pred, lang_score``.
+    """All columns of ``docs`` and ``lang_pred, lang_score, lang_certainty``.
 
     lang_pred is the language with the largest expected share of the text's words
-    and lang_score that share; on a tie the first in alphabetical order wins. A
-    text that is null or has no letters is ``und`` with score 0, and so is every
+    and lang_score that share; on a tie the first in alphabetical order wins.
+    lang_certainty is the mean, over the words, of the probability of each word's own
+    best language: high for code-switched text, low for text in no known language. A
+    text that is null or has no letters is ``und`` with score and certainty 0, and so is every
     text if no labelled text was there to learn from. Existing columns of these
     names are replaced.
     """
@@ -223,17 +225,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(texts: pa.Array) -> list[pa.Array]:
         model = shared.value
         words = find_words(pc.utf8_lower(texts), LETTERS)
-        shares = np.zeros((len(texts), len(model.languages) + 1))
+        shares, certainty = np.zeros((len(texts), len(model.languages) + 1)), np.zeros(len(texts))
         some = np.flatnonzero(words.counts)
         if len(some) and model.languages:
-            each = np.add.reduceat(model.word_probabilities(words), words.first[some], axis=0)
-            shares[some, :-1] = each / words.counts[some, None]
+            each = model.word_probabilities(words)
+            shares[some, :-1] = np.add.reduceat(each, words.first[some], axis=0) / words.counts[some, None]
+            certainty[some] = np.add.reduceat(each.max(axis=1), words.first[some]) / words.counts[some]
         lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
-        shares[~lettered] = 0
+        shares[~lettered] = certainty[~lettered] = 0
         best = np.where(shares.any(axis=1), shares.argmax(axis=1), len(model.languages))
-        return [languages.take(pa.array(best)), pa.array(np.minimum(shares[np.arange(len(texts)), best], 1.0))]
+        return [languages.take(pa.array(best)), *(pa.array(np.minimum(x, 1.0)) for x in (shares[np.arange(len(texts)), best], certainty))]
 
-    return add_text_columns(docs, "lang_pred string, lang_score double", identify)
+    return add_text_columns(docs, "lang_pred string, lang_score double, lang_certainty double", identify)
 
 
 def document_languages(spark, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ goes on from another character to white space, so every piece can be encoded alo
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,10 @@ import pyarrow as pa
 from chamberflux.llm.words import mix, powers
 
 #: Characters that are cut, hashed and looked up together.
-PART_CHARACTERS = 1 << 20
+PART_CHARACTERS = 1 << 18
 #: Distinct pieces whose tokens a worker remembers, some tens of megabytes.
 REMEMBERED_PIECES = 500_000
+_BATCH_PIECES = 4096
 
 # White space as the splitting patterns of tokenizers know it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -126,9 +129,12 @@ class TokenBytes:
 
     def join(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts whose ids are given, ``counts`` for each, and where each text's begin, with the end of the last."""
-        sizes = self.sizes[ids]
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        return self.data[ranges(self.starts[ids], sizes)], total[np.concatenate([[0], np.cumsum(counts)])]
+        total = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        data = np.empty(total[-1], np.uint8)
+        for begin in range(0, len(ids), PART_CHARACTERS):
+            own = ids[begin : begin + PART_CHARACTERS]
+            data[total[begin] : total[begin + len(own)]] = self.data[ranges(self.starts[own], self.sizes[own])]
+        return data, total[np.concatenate([[0], np.cumsum(counts)])]
 
 
 class ByteLevelEncoder(PieceEncoder):
@@ -136,6 +142,7 @@ class ByteLevelEncoder(PieceEncoder):
 
     def __init__(self, path: str, special_tokens: bool = False):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -153,9 +160,12 @@ class ByteLevelEncoder(PieceEncoder):
         text = codes[ranges(starts, lengths)].tobytes().decode("utf-32-le", "surrogatepass")
         ends = np.cumsum(lengths).tolist()
         pieces = [text[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        ids = np.array([i for row in encoded for i in row], np.int32)
-        return ids, np.fromiter(map(len, encoded), np.int64, len(encoded))
+        ids, counts = array("i"), array("q")
+        for begin in range(0, len(pieces), _BATCH_PIECES):
+            for encoded in self.tokenizer.encode_batch_fast(pieces[begin : begin + _BATCH_PIECES], add_special_tokens=False):
+                counts.append(len(encoded))
+                ids.extend(encoded.ids)
+        return np.array(ids, np.int32), np.array(counts, np.int64)
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from chamberflux.llm.words import text_slices
+from chamberflux.llm.words import SLICE_BYTES, text_slices
 
 
 def quoted(names: list[str]) -> list[str]:
@@ -23,12 +23,12 @@ def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFra
     return docs.toDF(*names), lambda result: result.select(*names).toDF(*original)
 
 
-def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa.Array]], *inputs: str, text: str = "text") -> DataFrame:
+def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa.Array]], *inputs: str, text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """All columns of ``docs`` and those of the DDL schema ``added``, which ``compute`` makes from a piece of column ``text``
     and of any columns named as ``inputs``.
 
     Existing columns with the new names are replaced. Other names may repeat or
-    hold any characters. Texts come in pieces of a few megabytes, so memory
+    hold any characters. Texts come in pieces of about ``slice_bytes``, so memory
     doesn't depend on the batch size of the session.
     """
     new = StructType.fromDDL(added)
@@ -40,7 +40,7 @@ def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, length in text_slices(batch.column(main)):
+            for start, length in text_slices(batch.column(main), slice_bytes):
                 part = batch.slice(start, length)
                 yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(main), *map(part.column, others))], names)
 

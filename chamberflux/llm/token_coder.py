@@ -29,7 +29,7 @@ _MARK = b"MIX1"
 _FREQUENCY_BITS = 20
 _SHARES = 16  # the mixture is dealt out in sixteenths; order 0 always keeps one
 _TOTAL_BITS = np.uint64(_FREQUENCY_BITS + 4)
-_SLOTS = 4096
+_SLOTS = BLOCK_IDS  # contexts that a block remembers
 _LEAST_RANGE = np.uint64(1 << 32)
 _CELL = np.uint64((1 << 48) - 1)
 _WORD = np.uint64(16)

@@ -2,102 +2,67 @@
 
 A token table is a folder of Parquet files. Documents stand in ascending order of
 doc_id; each row holds some megabytes of them: their ids and numbers of tokens, and
-all their tokens as one record of ``token_coder``. Spark commits the files, so lost
+all their tokens as records of ``token_coder``. A long text takes several records, so
+coding needs the same memory for texts of any length. Spark commits the files, so lost
 tasks leave nothing behind, and any store that Spark reads will do.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chamberflux.llm.pieces import ByteLevelEncoder
 from chamberflux.llm.token_coder import decode, encode
 from chamberflux.llm.words import text_slices
 from chamberflux.session import fresh_folder
 
-#: Text per record, and per step of the tokenizer.
-RECORD_BYTES = 16 << 20
-PIECE_BYTES = 2 << 20
-#: Distinct pieces of text whose tokens a worker remembers, some 100 MB.
-REMEMBERED_PIECES = 300_000
-
-_SCHEMA = "part int, number int, n_ids long, doc_ids array<long>, counts array<long>, record binary"
-
-# All white space that the vocabulary's own splitting knows. No token goes on from another character to
-# white space, so a text can be cut before each run of it.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-
-
-class PieceTokenizer:
-    """A byte-level BPE tokenizer that encodes every distinct piece of text once."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each with ``end_id`` after it, and their number per text."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.forget()
-        cut = [_PIECE.findall(text) for text in texts]
-        pieces = [piece for row in cut for piece in row]
-        new = list(set(pieces).difference(self.known))
-        if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
-            lengths = np.fromiter(map(len, encoded), np.int64, len(new))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, lengths.sum())])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        place = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        lengths = self.starts[place + 1] - self.starts[place]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.repeat(self.starts[place] - total[:-1], lengths) + np.arange(total[-1])]
-        ends = total[np.cumsum([len(row) for row in cut])] if cut else np.zeros(0, np.int64)
-        return np.insert(ids, ends, end_id).astype(np.uint32), np.diff(ends, prepend=0) + 1
-
-
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
+#: Text per row, unless a single text is longer, and ids that are coded together.
+ROW_BYTES = 2 << 20
+RECORD_IDS = 1 << 20
+
+_SCHEMA = "part int, number int, n_ids long, doc_ids array<long>, counts array<long>, records array<binary>"
+
+
+@lru_cache(maxsize=2)
+def _encoder(path: str, special_tokens: bool) -> ByteLevelEncoder:
+    return ByteLevelEncoder(path, special_tokens)
+
+
+def coded_rows(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, special_tokens: bool = False) -> Iterator[pa.RecordBatch]:
+    """Rows of a token table from batches of ``part, doc_id, text``."""
+    encoder = _encoder(tokenizer, special_tokens)
+    number = 0
+    for batch in batches:
+        for start, length in text_slices(batch["text"], ROW_BYTES):
+            rows = batch.slice(start, length)
+            ids, counts = encoder.encode([text or "" for text in rows["text"].to_pylist()])
+            ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype(np.uint32), counts + 1
+            row = {"part": rows["part"][0].as_py(), "number": number, "n_ids": len(ids), "doc_ids": rows["doc_id"].to_pylist()}
+            row |= {"counts": counts.tolist(), "records": [encode(ids[i : i + RECORD_IDS]) for i in range(0, len(ids), RECORD_IDS)]}
+            yield pa.RecordBatch.from_pylist([row], _ARROW)
+            number += 1
+
+
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, special_tokens: bool = False) -> None:
     """Write the tokens of ``docs(doc_id, text)`` to the new folder ``path``.
 
     ``tokenizer`` is a byte-level BPE file of the tokenizers library that every
     executor can read. ``end_id`` follows each document. A null or empty text is
     the end id alone. Documents without a doc_id come first; repeated ones are
-    all written, side by side.
+    all written, side by side. The string of a special token in a text is plain text,
+    or that token if ``special_tokens`` are asked for.
     """
-    loaded: dict[str, PieceTokenizer] = {}
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = loaded.get(tokenizer) or loaded.setdefault(tokenizer, PieceTokenizer(tokenizer))
-        number = 0
-        for batch in batches:
-            for start, length in text_slices(batch["text"], RECORD_BYTES):
-                record = batch.slice(start, length)
-                found = [
-                    pieces.encode([text or "" for text in record["text"].slice(a, n).to_pylist()], end_id)
-                    for a, n in text_slices(record["text"], PIECE_BYTES)
-                ]
-                ids, counts = (np.concatenate(x) for x in zip(*found, strict=True))
-                row = {"part": record["part"][0].as_py(), "number": number, "n_ids": len(ids), "record": encode(ids)}
-                row |= {"doc_ids": record["doc_id"].to_pylist(), "counts": counts.tolist()}
-                yield pa.RecordBatch.from_pylist([row], _ARROW)
-                number += 1
+        return coded_rows(batches, tokenizer, end_id, special_tokens)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     dealt = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
@@ -106,7 +71,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
 
 _LONGS = pa.list_(pa.int64())
 _ARROW = pa.schema(
-    [("part", pa.int32()), ("number", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", _LONGS), ("counts", _LONGS), ("record", pa.binary())]
+    [("part", pa.int32()), ("number", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", _LONGS), ("counts", _LONGS), ("records", pa.list_(pa.binary()))]
 )
 
 
@@ -121,7 +86,7 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
         for batch in batches:
             for place in range(len(batch)):
                 row = {name: batch[name][place] for name in batch.schema.names}
-                ids = decode(row["record"].as_py())
+                ids = np.concatenate([decode(record.as_py()) for record in row["records"]])
                 counts = np.array(row["counts"].as_py(), np.int64)
                 ends = np.cumsum(counts)
                 documents = np.split(ids, ends[:-1])
@@ -145,12 +110,12 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
     within = Window.partitionBy("part").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
     records = rows.select("part", "number", F.coalesce(F.sum("n_ids").over(within), F.lit(0)).alias("record_start")).join(parts, "part")
     schema = "part int, number int, doc_id long, place long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
-    documents = rows.select("part", "number", "doc_ids", "counts", "record").mapInArrow(work, schema)
+    documents = rows.select("part", "number", "doc_ids", "counts", "records").mapInArrow(work, schema)
     start = F.col("part_start") + F.col("record_start") + F.col("place")
     return documents.join(records, ["part", "number"]).select("doc_id", start.alias("start"), "n_tokens", "ids_crc32", *["ids"] * with_ids)
 
 
-def tokenize_corpus(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+def tokenize_corpus(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2, special_tokens: bool = False) -> DataFrame:
     """Write ``docs`` to a new token table in the work folder and return what ``read_tokens`` finds there.
 
     ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that the
@@ -158,10 +123,10 @@ def tokenize_corpus(docs: DataFrame, tokenizer: str | None = None, end_id: int =
     """
     spark = docs.sparkSession
     path = fresh_folder(spark, "tokens")
-    write_tokens(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id)
+    write_tokens(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id, special_tokens)
     return read_tokens(spark, path, with_ids=False)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Place, number and checksum of every document's tokens, as read back from the written files."""
-    return tokenize_corpus(spark.read.parquet(f"{folder}/documents.parquet"))
+    return tokenize_corpus(spark.read.parquet(f"{folder}/documents.parquet"), special_tokens=True)

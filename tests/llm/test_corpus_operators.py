@@ -7,10 +7,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chamberflux.llm import chat, decontamination, language, lines, mixing, near_duplicates, personal_data, quality, token_files
+from chamberflux.llm.token_coder import decode
 from chamberflux.session import Workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, `a.b` int"
@@ -177,12 +179,28 @@ def test_tokens_round_trip(spark, docs, rows, tmp_path):
     assert [r.doc_id for r in found if r.doc_id is not None] == sorted(r[0] for r in rows if r[0] is not None)
 
 
+def test_long_texts_take_several_records(spark, tmp_path, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "one two " * 500), (2, "<|endoftext|>"), (3, None)], "doc_id long, text string")
+    ids = {}
+    for special in (False, True):
+        folder = str(tmp_path / str(special))
+        token_files.write_tokens(docs, folder, path, 2, special)
+        ids[special] = {r.doc_id: r.ids for r in token_files.read_tokens(spark, folder).collect()}
+    assert ids[True][2] == [50256, 2] and len(ids[False][2]) > 2 and ids[True][1] == ids[False][1] and ids[True][3] == [2]
+    monkeypatch.setattr(token_files, "RECORD_IDS", 300)
+    rows = next(token_files.coded_rows([pa.RecordBatch.from_pydict({"part": [0], "doc_id": [1], "text": ["one two " * 500]})], path, 2))
+    records = rows["records"][0]
+    assert len(records) == -(-len(ids[True][1]) // 300)
+    assert np.concatenate([decode(record.as_py()) for record in records]).tolist() == ids[True][1]
+
+
 def test_languages_and_spans_keep_clashing_columns(docs):
     model = language.fit_languages(docs)
     found = language.identify_languages(docs.withColumn("lang_pred", F.lit(1)), model)
     verdicts = {r.doc_id: r for r in found.select("doc_id", "lang_pred", "lang_score").collect()}
     assert verdicts[1].lang_pred == "en" and all(verdicts[i].lang_pred == "und" for i in (16, 17, 18))
-    assert found.columns == [*docs.columns, "lang_pred", "lang_score"]
+    assert found.columns == [*docs.columns, "lang_pred", "lang_score", "lang_certainty"]
     masked = personal_data.mask_personal_data(docs.withColumn("text", F.lit("to ann@example.com, or so")))
     assert masked.columns == docs.columns and masked.first().text == "to <email>, or so"
 
