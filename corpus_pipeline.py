@@ -19,16 +19,22 @@ from chamberflux.llm.near_duplicates import drop_near_duplicates
 from chamberflux.llm.token_files import tokenize_corpus
 from chamberflux.session import Workspace
 
-#: Texts whose main language holds a smaller share of their words are in no language that the labels know.
-LEAST_LANGUAGE_SHARE = 0.4
+#: Texts whose words are less certain to be in any one language are in none that the labels know.
+LEAST_CERTAINTY = 0.4
 SOURCE_WEIGHTS = (5, 2, 1)
 CORPUS_SHARE = 1.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; missing labels are filled in."""
-    found = identify_languages(docs, fit_languages(docs))
-    known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= LEAST_LANGUAGE_SHARE))
+    """Documents in the languages that the labelled ones teach, one or several to a text; missing labels are filled in.
+
+    Texts that are null or have no letters go. Without any labels all others stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
+    known = found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_certainty") >= LEAST_CERTAINTY))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
