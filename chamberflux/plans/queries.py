@@ -19,8 +19,9 @@ from chamberflux.operators.reshape import error_bar_summary as _error_bars
 from chamberflux.operators.reshape import tidy_series as _tidy
 from chamberflux.plans import reports as rp
 from chamberflux.plans.archive import FluxArchive
+from chamberflux.plans.refresh import write_all_results
 from chamberflux.session import fresh_folder
-from chamberflux.sources.results import dataset_report, read_results, write_by_sample as _write
+from chamberflux.sources.results import dataset_report, read_results
 from chamberflux.sources.tables import gas_mass_pairs, read_archive
 
 LINE_KEYS = ("file_id", "line_no")
@@ -247,16 +248,14 @@ def write_by_sample(spark: SparkSession, folder: str, root: str | None = None) -
     """
     runs = archive(spark, folder)
     root = root or fresh_folder(spark, "results")
-    results = runs.work.stage(runs.results, "results")
-    _write(results, root)
-    return dataset_report(results, root)
+    return dataset_report(write_all_results(runs, root), root)
 
 
 def reread_results(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write every run's results as CSV and return the wide results as read back from the files."""
     runs = archive(spark, folder)
     root = root or fresh_folder(spark, "results")
-    _write(runs.results, root)
+    write_all_results(runs, root)
     return read_results(spark, root, runs.gases)
 
 
@@ -273,5 +272,5 @@ def flux_chart_data(spark: SparkSession, folder: str, root: str | None = None) -
     """The plot job: write results, read the written tree back, and build the error-bar table."""
     runs = archive(spark, folder)
     root = root or fresh_folder(spark, "results")
-    _write(runs.results, root)
+    write_all_results(runs, root)
     return _error_bars(_tidy(read_results(spark, root, runs.gases), runs.gases))

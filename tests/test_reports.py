@@ -116,7 +116,9 @@ def test_written_datasets_are_in_cycle_and_time_order(spark, tmp_path):
     root = str(tmp_path / "results")
     rows = [(run, cycle, sample, datetime(2025, 5, 1, cycle, minute), 1.0) for minute in range(50, 0, -7) for cycle in (3, 1, 2) for sample in (2, 1) for run in (1, 2)]
     write_by_sample(_result_rows(spark, rows), root)
-    for folder in (tmp_path / "results").glob("run=*/chamber=*"):
+    folders = list((tmp_path / "results").glob("version=0/run=*/chamber=*"))
+    assert len(folders) == 4
+    for folder in folders:
         lines = [line for part in sorted(folder.glob("part-*.csv")) for line in part.read_text().splitlines() if not line.startswith("file_id")]
         keys = [(int(line.split(",")[1]), line.split(",")[3]) for line in lines]
         assert keys == sorted(keys) and len(keys) == 24
