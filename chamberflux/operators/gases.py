@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chamberflux.functions.readings import detect_unit, molar_concentration
+from chamberflux.functions.readings import detect_unit, molar_concentration, parse_reading
 from chamberflux.functions.text import trim_ws
 
 
@@ -67,6 +67,19 @@ def gas_column_lists(canonical: DataFrame) -> DataFrame:
     )
 
 
+def line_cells(lines: DataFrame) -> DataFrame:
+    """One row per line and gas column: ``lines`` with gas, unit and raw in place of the arrays fields and columns."""
+    kept = [name for name in lines.columns if name not in ("fields", "columns")]
+    cells = lines.select(*kept, "fields", F.inline("columns"))
+    return cells.select(*kept, "gas", "unit", F.get(F.col("fields"), F.col("position").cast("int")).alias("raw"))
+
+
+def line_readings(lines: DataFrame) -> DataFrame:
+    """One row per line and gas column: ``lines`` with gas and concentration (mol/L) in place of the arrays fields and columns."""
+    valued = line_cells(lines).withColumn("value", parse_reading(F.col("raw")))
+    return valued.withColumn("concentration", molar_concentration(F.col("value"), F.col("unit"))).drop("raw", "value", "unit")
+
+
 def to_molar_concentration(cleaned: DataFrame, units: DataFrame | None = None) -> DataFrame:
     """Readings in ppm or ppb to mol/L: (file_id, line_no, gas, concentration).
 

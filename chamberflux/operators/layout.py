@@ -7,7 +7,7 @@ every rule here counts each (file_id, line_no) once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chamberflux.functions.text import COMMA, TAB, char_count, first_field, nth_char_position, split_fields, trim_ws
@@ -32,91 +32,71 @@ def repeated_line_rows(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def line_facts(lines: DataFrame) -> DataFrame:
-    """Narrow per-line facts used to find each file's layout.
+def separator_counts(log_lines: DataFrame) -> DataFrame:
+    """``file_id, line_no, tabs, commas``: how often each line, counted once, holds either separator."""
+    counted = log_lines.select(
+        "file_id", "line_no", char_count(F.col("line"), TAB).alias("tabs"), char_count(F.col("line"), COMMA).alias("commas")
+    )
+    return counted.groupBy("file_id", "line_no").agg(F.min("tabs").alias("tabs"), F.min("commas").alias("commas"))
+
+
+def line_facts(lines: DataFrame, separators: DataFrame) -> DataFrame:
+    """``file_id, line_no, line, separator, is_data`` of the lines of files that have a separator.
 
-    ``lines`` has one row per (file_id, line_no) (see ``distinct_lines``).
-    Columns: file_id, line_no, line, tabs, commas (character counts) and
-    ts_tab, ts_comma: whether the text before the first tab / comma (the whole
-    line if there is none), trimmed, reads as a timestamp. Computing both
-    separators' answers here means the big table is never joined back to the
-    per-file separator.
+    ``lines`` has one row per (file_id, line_no) (see ``distinct_lines``). is_data
+    tells whether the text before the first separator (the whole line if there is
+    none), trimmed, reads as a timestamp.
     """
-    heads = lines.select(
-        "file_id",
-        "line_no",
-        "line",
-        char_count(F.col("line"), TAB).alias("tabs"),
-        char_count(F.col("line"), COMMA).alias("commas"),
-        trim_ws(first_field(F.col("line"), TAB)).alias("head_tab"),
-        trim_ws(first_field(F.col("line"), COMMA)).alias("head_comma"),
-    )
-    flagged = with_timestamp_flag(with_timestamp_flag(heads, "head_tab", "ts_tab"), "head_comma", "ts_comma")
-    return flagged.select("file_id", "line_no", "line", "tabs", "commas", "ts_tab", "ts_comma")
+    known = separators.filter(F.col("separator").isNotNull()).select("file_id", "separator")
+    by_tab, by_comma = (first_field(F.col("line"), separator) for separator in (TAB, COMMA))
+    head = trim_ws(F.when(F.col("separator") == TAB, by_tab).otherwise(by_comma))
+    heads = lines.join(known, "file_id").select("file_id", "line_no", "line", "separator", head.alias("head"))
+    return with_timestamp_flag(heads, "head", "is_data").drop("head")
 
 
-def detect_separators(facts: DataFrame, log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def detect_separators(counts: DataFrame, log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Choose tab or comma per file from character counts in file order.
 
     Counts run over the whole text, preamble and quoted text included. The
     winner is the character whose 51st occurrence comes first; with neither
     reaching 51 the separator is null.
 
-    Running totals are taken over the narrow ``facts`` (see ``line_facts``), and
-    only lines of the chunks where a count reaches its threshold are ordered;
-    the text is read again only for the (at most two) lines per file where a
-    count crosses the threshold, to find the character position within them.
+    Running totals are taken over ``counts`` (see ``separator_counts``), which hold no
+    text, and only lines of the chunks where a count reaches its threshold are
+    ordered. Where both characters reach it in the same line, that line's text
+    decides; no other text is looked at again.
     """
-    totals = facts.groupBy("file_id").agg(
+    totals = counts.groupBy("file_id").agg(
         F.sum("tabs").cast("long").alias("tabs"), F.sum("commas").cast("long").alias("commas")
     )
     prefixed = running_totals_before(
-        facts.select("file_id", "line_no", "tabs", "commas"),
+        counts,
         ["file_id"],
         "line_no",
         ["tabs", "commas"],
         reaching=SEPARATOR_THRESHOLD,
         chunk_rows=chunk_rows,
     )
-    k = F.lit(SEPARATOR_THRESHOLD)
-    crossing = prefixed.select(
-        "file_id",
-        "line_no",
-        F.when((F.col("before_tabs") < k) & (F.col("before_tabs") + F.col("tabs") >= k), k - F.col("before_tabs")).alias(
-            "tab_nth"
-        ),
-        F.when(
-            (F.col("before_commas") < k) & (F.col("before_commas") + F.col("commas") >= k), k - F.col("before_commas")
-        ).alias("comma_nth"),
-    ).filter(F.col("tab_nth").isNotNull() | F.col("comma_nth").isNotNull())
-
-    hits = crossing.join(log_lines.select("file_id", "line_no", "line"), ["file_id", "line_no"], "inner").select(
-        "file_id",
-        F.when(
-            F.col("tab_nth").isNotNull(),
-            F.struct(F.col("line_no"), nth_char_position(F.col("line"), TAB, F.col("tab_nth").cast("int")).alias("pos")),
-        ).alias("tab_hit"),
-        F.when(
-            F.col("comma_nth").isNotNull(),
-            F.struct(
-                F.col("line_no"), nth_char_position(F.col("line"), COMMA, F.col("comma_nth").cast("int")).alias("pos")
-            ),
-        ).alias("comma_hit"),
-    )
-    first_hits = hits.groupBy("file_id").agg(F.min("tab_hit").alias("tab_hit"), F.min("comma_hit").alias("comma_hit"))
-    tab_hit, comma_hit = F.col("tab_hit"), F.col("comma_hit")
+    def crossing(name: str) -> Column:
+        before = F.col(f"before_{name}")
+        crosses = (before < SEPARATOR_THRESHOLD) & (before + F.col(name) >= SEPARATOR_THRESHOLD)
+        return F.min(F.when(crosses, F.struct("line_no", (SEPARATOR_THRESHOLD - before).cast("int").alias("nth"))))
+
+    hits = prefixed.groupBy("file_id").agg(crossing("tabs").alias("tab"), crossing("commas").alias("comma"))
+    found = totals.join(hits, "file_id", "left")
+    shared = found.filter("tab.line_no = comma.line_no").select("file_id", F.col("tab.line_no").alias("line_no"), "tab.nth", F.col("comma.nth").alias("comma_nth"))
+    tab_first = nth_char_position(F.col("line"), TAB, F.col("nth")) < nth_char_position(F.col("line"), COMMA, F.col("comma_nth"))
+    texts = log_lines.join(shared, ["file_id", "line_no"]).groupBy("file_id").agg(F.first(tab_first).alias("tab_first"))
     separator = (
-        F.when(tab_hit.isNull() & comma_hit.isNull(), F.lit(None).cast("string"))
-        .when(comma_hit.isNull(), F.lit(TAB))
-        .when(tab_hit.isNull(), F.lit(COMMA))
-        .when(tab_hit < comma_hit, F.lit(TAB))
+        F.when(F.col("tab").isNull() & F.col("comma").isNull(), F.lit(None).cast("string"))
+        .when(F.col("comma").isNull() | (F.col("tab.line_no") < F.col("comma.line_no")) | F.col("tab_first"), F.lit(TAB))
         .otherwise(F.lit(COMMA))
     )
-    return totals.join(first_hits, "file_id", "left").select("file_id", separator.alias("separator"), "tabs", "commas")
+    return found.join(texts, "file_id", "left").select("file_id", separator.alias("separator"), "tabs", "commas")
 
 
-def detect_header_rows(facts: DataFrame, separators: DataFrame) -> DataFrame:
-    """Header line and first data line of every file that has a separator.
+def detect_header_rows(facts: DataFrame) -> DataFrame:
+    """Header line and first data line of every file that has a separator, from ``line_facts``.
 
     The first data line is the first line (in line_no order) whose text before
     the first separator, trimmed, is a timestamp in one of the five formats.
@@ -124,24 +104,17 @@ def detect_header_rows(facts: DataFrame, separators: DataFrame) -> DataFrame:
     no line qualifies or the first qualifying line opens the file.
     """
     firsts = facts.groupBy("file_id").agg(
-        F.min("line_no").alias("first_line_no"),
-        F.min(F.when(F.col("ts_tab"), F.col("line_no"))).alias("first_ts_tab"),
-        F.min(F.when(F.col("ts_comma"), F.col("line_no"))).alias("first_ts_comma"),
-    )
-    chosen = separators.filter(F.col("separator").isNotNull()).join(firsts, "file_id", "inner").select(
-        "file_id",
-        "first_line_no",
-        F.when(F.col("separator") == TAB, F.col("first_ts_tab")).otherwise(F.col("first_ts_comma")).alias("first_ts"),
+        F.min("line_no").alias("first_line_no"), F.min(F.when(F.col("is_data"), F.col("line_no"))).alias("first_ts")
     )
     before = (
         facts.select("file_id", "line_no")
-        .join(chosen.select("file_id", "first_ts"), "file_id", "inner")
+        .join(firsts.select("file_id", "first_ts"), "file_id", "inner")
         .filter(F.col("line_no") < F.col("first_ts"))
         .groupBy("file_id")
         .agg(F.max("line_no").alias("header_line_no"))
     )
     found = F.col("first_ts").isNotNull() & (F.col("first_ts") != F.col("first_line_no"))
-    return chosen.join(before, "file_id", "left").select(
+    return firsts.join(before, "file_id", "left").select(
         "file_id",
         F.when(found, F.col("header_line_no")).alias("header_line_no"),
         F.when(found, F.col("first_ts")).alias("first_data_line_no"),

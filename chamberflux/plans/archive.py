@@ -81,21 +81,23 @@ class FluxArchive:
 
     @cached_property
     def line_facts(self) -> DataFrame:
-        """Every distinct line with its separator counts and timestamp flags (written once).
+        """Every distinct line of files with a separator, and whether it is a data line (written once).
 
         Deduplicating first spreads the raw text over the cluster, so the
         per-line text work runs in parallel however the input files are laid
         out; later stages read these distinct lines instead of the raw table.
         """
-        return self._stage(lo.line_facts(lo.distinct_lines(self.log_lines)), "line_facts")
+        return self._stage(lo.line_facts(lo.distinct_lines(self.log_lines), self.separators), "line_facts")
 
     @cached_property
     def separators(self) -> DataFrame:
-        return self._stage(lo.detect_separators(self.line_facts, self.line_facts, self.chunk_rows), "separators")
+        """The separator of every file, from counts per line; no text is written for it."""
+        counts = self._stage(lo.separator_counts(self.log_lines), "separator_counts")
+        return self._stage(lo.detect_separators(counts, self.log_lines, self.chunk_rows), "separators")
 
     @cached_property
     def header_rows(self) -> DataFrame:
-        return self._stage(lo.detect_header_rows(self.line_facts, self.separators), "header_rows")
+        return self._stage(lo.detect_header_rows(self.line_facts), "header_rows")
 
     @cached_property
     def file_layouts(self) -> DataFrame:
@@ -154,14 +156,20 @@ class FluxArchive:
         )
         return self._stage(plans, "ingest_plans")
 
+    @cached_property
+    def reading_lines(self) -> DataFrame:
+        """Data lines of accepted-so-far files with their fields and gas columns: file_id, line_no, datetime, fields, columns.
+
+        Whatever concerns whole lines, such as labels and settling, is done on these
+        before ``gs.line_cells`` turns them into a row per gas.
+        """
+        joined = self.scanned.join(self.ingest_plans, "file_id", "inner")
+        return joined.select("file_id", "line_no", ta.chosen_time().alias("datetime"), "fields", "columns")
+
     @cached_property
     def gas_cells(self) -> DataFrame:
         """Cells of accepted-so-far files: file_id, line_no, datetime, gas, unit, raw."""
-        joined = self.scanned.join(self.ingest_plans, "file_id", "inner")
-        exploded = joined.select("file_id", "line_no", ta.chosen_time().alias("datetime"), "fields", F.inline("columns"))
-        return exploded.select(
-            "file_id", "line_no", "datetime", "gas", "unit", F.get(F.col("fields"), F.col("position").cast("int")).alias("raw")
-        )
+        return gs.line_cells(self.reading_lines)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -202,12 +210,11 @@ class FluxArchive:
     def settled_readings(self) -> DataFrame:
         """unpivot_gases: settled long readings with run parameters attached.
 
-        Labels and settling run directly on the long rows: every data line has
-        a row per gas (null readings included), so visit starts are the same
-        as over lines, and no line-to-reading join is needed.
+        Lines are labelled and settled as a whole and only then turned into a row per
+        gas, so parameters and visit starts are joined to one row per line.
         """
-        labelled = sc.label_cycles(self.standardized, self.runs)
-        return sc.drop_settling(labelled, starts=self.visit_starts)
+        labelled = sc.label_cycles(self.reading_lines, self.runs)
+        return gs.line_readings(sc.drop_settling(labelled, starts=self.visit_starts))
 
     @cached_property
     def visit_starts(self) -> DataFrame:

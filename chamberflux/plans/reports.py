@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chamberflux.functions.timeformats import seconds_between
 from chamberflux.operators import flux as fx
+from chamberflux.operators import gases as gs
 from chamberflux.operators import schedule as sc
 from chamberflux.operators import timeaxis as ta
 from chamberflux.operators.ordered import previous_values
@@ -110,7 +111,7 @@ def correction_impact(archive: FluxArchive) -> DataFrame:
     by = ("age", "file_id")
     runs = archive.work.stage(sc.origins(archive.datetimes).join(versions, "file_id"), "version_runs")
     starts = archive.work.stage(sc.visit_starts(sc.label_cycles(archive.datetimes, runs), by), "version_starts")
-    settled = sc.drop_settling(sc.label_cycles(archive.standardized, runs), by, starts)
+    settled = gs.line_readings(sc.drop_settling(sc.label_cycles(archive.reading_lines, runs), by, starts))
     visits = archive.work.stage(fx.visit_fluxes(fx.compute_flux(settled, archive.tables.gas_masses), by), "version_visits")
     before, after = F.col("age") == 1, F.col("age") == 0
     found = fx.correct_visits(visits, by).groupBy("file_id", "cycle", "sample", "gas")
@@ -210,13 +211,13 @@ def discard_sensitivity(archive: FluxArchive, sweep: tuple[int, ...] = DISCARD_S
     per visit, gas and whole minute since its start; the few sums of a visit are
     then combined for each settling time that it outlasts.
     """
-    labelled = sc.label_cycles(archive.standardized, archive.runs).filter(
+    labelled = sc.label_cycles(archive.reading_lines, archive.runs).filter(
         F.col("cycle").isNotNull() & F.col("datetime").isNotNull()
     )
     joined = labelled.join(archive.visit_starts, ["file_id", "cycle", "sample"], "inner")
     minute = F.floor(seconds_between(F.col("start"), F.col("datetime")) / 60)
     binned = joined.withColumn("settled", F.least(minute, F.lit(max(sweep))).cast("int")).drop("start")
-    by_minute = fx.visit_fluxes(fx.compute_flux(binned, archive.tables.gas_masses), ("file_id", "settled"))
+    by_minute = fx.visit_fluxes(fx.compute_flux(gs.line_readings(binned), archive.tables.gas_masses), ("file_id", "settled"))
     per_visit = by_minute.groupBy("file_id", "cycle", "sample", "gas").agg(
         F.first("blank_mode").alias("blank_mode"),
         F.first("blank_index").alias("blank_index"),
@@ -258,7 +259,7 @@ def arrival_lag(archive: FluxArchive) -> DataFrame:
 
 def analyser_daily_coverage(archive: FluxArchive) -> DataFrame:
     """Files, data lines and distinct minutes with data per analyser and day."""
-    lines = archive.standardized.filter(F.col("datetime").isNotNull()).select("file_id", "line_no", "datetime").distinct()
+    lines = archive.reading_lines.filter("datetime is not null and size(columns) > 0").select("file_id", "datetime")
     joined = lines.join(file_sites(archive).select("file_id", "analyser_id"), "file_id", "left")
     return joined.groupBy("analyser_id", F.to_date("datetime").alias("day")).agg(
         F.count_distinct("file_id").alias("files"),
