@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chamberflux.functions.readings import MOLAR_VOLUME, NANO, UNIT_SCALE, flux
+from chamberflux.functions.sums import exact_sum, mean_of_sums, sum_beyond
 from chamberflux.operators.params import MULTIPLEXED
 
 FLUX_METRICS = (
@@ -94,14 +95,16 @@ def visit_fluxes(fluxes: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataF
     """One row per visit and gas with what blanks and statistics need of its fluxes.
 
     Columns: by..., cycle, sample, gas, first_datetime, rows (null flux included),
-    readings (non-null flux), total (their sum, null if none), squares (see
-    ``deviation_squares``) and the run's blank_mode and blank_index.
+    readings (non-null flux), total and beyond (their exact sums, see
+    ``functions.sums``), squares (see ``deviation_squares``) and the run's
+    blank_mode and blank_index.
     """
     return fluxes.groupBy(*by, "cycle", "sample", "gas").agg(
         F.min("datetime").alias("first_datetime"),
         F.count(F.lit(1)).alias("rows"),
         F.count("flux").alias("readings"),
-        F.sum("flux").alias("total"),
+        exact_sum(F.col("flux")).alias("total"),
+        sum_beyond(F.col("flux")).alias("beyond"),
         deviation_squares(F.col("flux")).alias("squares"),
         F.first("blank_mode").alias("blank_mode"),
         F.first("blank_index").alias("blank_index"),
@@ -117,9 +120,8 @@ def blank_means(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFr
     blank cycle, whatever its sample, weighing equally.
     """
     blanks = visits.filter(_is_blank()).withColumn("blank_key", _blank_key())
-    return blanks.groupBy(*by, "gas", "blank_key").agg(
-        F.sum("rows").alias("blank_rows"), F.try_divide(F.sum("total"), F.sum("readings")).alias("flux_blank_avg")
-    )
+    mean = mean_of_sums(F.sum("total"), F.sum("beyond"), F.sum("readings"))
+    return blanks.groupBy(*by, "gas", "blank_key").agg(F.sum("rows").alias("blank_rows"), mean.alias("flux_blank_avg"))
 
 
 def correct_visits(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
@@ -136,7 +138,7 @@ def correct_visits(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> Dat
     blank, readings = F.col("flux_blank_avg"), F.col("readings")
     deviation = F.sqrt(F.try_divide(F.col("squares"), readings - 1))
     return (
-        joined.withColumn("flux_corrected_avg", F.try_divide(F.col("total"), readings) - blank)
+        joined.withColumn("flux_corrected_avg", mean_of_sums(F.col("total"), F.col("beyond"), readings) - blank)
         .withColumn("flux_corrected_std", F.when((readings > 1) & blank.isNotNull(), deviation + (blank - blank)))
         .withColumn("flux_corrected_sem", F.col("flux_corrected_std") / F.sqrt(F.col("rows").cast("double")))
     )

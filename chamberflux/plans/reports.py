@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chamberflux.functions.sums import CONCENTRATION_PLACES, decimal_type, exact_mean, mean_of_sums
 from chamberflux.functions.timeformats import seconds_between
 from chamberflux.operators import flux as fx
 from chamberflux.operators import gases as gs
@@ -51,10 +52,10 @@ def file_sites(archive: FluxArchive) -> DataFrame:
 
 # --------------------------------------------------------------------- blanks
 def _blank_columns(is_blank: Column) -> list[Column]:
-    total, readings = F.sum(F.when(is_blank, F.col("total"))), F.sum(F.when(is_blank, F.col("readings")))
+    sums = (F.sum(F.when(is_blank, F.col(name))) for name in ("total", "beyond", "readings"))
     return [
         F.coalesce(F.sum(F.when(is_blank, F.col("rows"))), F.lit(0)).alias("blank_rows"),
-        F.try_divide(total, readings).alias("flux_blank_avg"),
+        mean_of_sums(*sums).alias("flux_blank_avg"),
     ]
 
 
@@ -88,7 +89,7 @@ def cumulative_emissions(archive: FluxArchive) -> DataFrame:
     """
     visits = archive.visits.filter(_finite(F.col("flux_corrected_avg")).isNotNull())
     keys = ["file_id", "sample", "gas"]
-    before = F.lag(F.struct("first_datetime", "flux_corrected_avg")).over(Window.partitionBy(*keys).orderBy("first_datetime"))
+    before = F.lag(F.struct("first_datetime", "flux_corrected_avg")).over(Window.partitionBy(*keys).orderBy("first_datetime", "cycle"))
     steps = visits.withColumn("before", before)
     minutes = seconds_between(F.col("before.first_datetime"), F.col("first_datetime")).cast("double") / 60
     mean = (F.col("before.flux_corrected_avg") + F.col("flux_corrected_avg")) / 2
@@ -127,13 +128,15 @@ def analyser_agreement(archive: FluxArchive) -> DataFrame:
     """Hourly mean concentrations of every two analysers of a site that measured the same gas in the same hours.
 
     Readings are averaged per analyser, gas and hour before analysers meet, so the
-    join sees at most one row per analyser and hour.
+    join sees at most one row per analyser and hour. Means are exact, so an analyser
+    that always reads the same has equal hourly values and no correlation.
     """
     readings = archive.standardized.filter(F.col("datetime").isNotNull() & _finite(F.col("concentration")).isNotNull())
     placed = file_sites(archive).filter(F.col("analyser_id").isNotNull()).select("file_id", "analyser_id", "site")
     hour = [F.to_date("datetime").alias("day"), F.hour("datetime").alias("hour")]
+    hourly_mean = exact_mean(F.col("concentration"), CONCENTRATION_PLACES)
     hourly = archive.work.stage(
-        readings.join(placed, "file_id").groupBy("site", "gas", "analyser_id", *hour).agg(F.avg("concentration").alias("mean")),
+        readings.join(placed, "file_id").groupBy("site", "gas", "analyser_id", *hour).agg(hourly_mean.alias("mean")),
         "hourly",
     )
     shared = ["site", "gas", "day", "hour"]
@@ -181,16 +184,15 @@ def _survivors(minute: Column) -> Column:
     """The readings of a visit that settled for ``minute`` minutes or more: their bins and sums."""
     bins = F.filter("bins", lambda b: b["settled"] >= minute)
 
-    def added(name: str, zero: Column) -> Column:
-        return F.aggregate(bins, zero, lambda total, b: total + F.coalesce(b[name], zero))
+    def added(name: str) -> Column:
+        kind = decimal_type() if name == "total" else "double" if name == "beyond" else "long"
+        zero = F.lit(0).cast(kind)
+        return F.aggregate(bins, zero, lambda total, b: (total + F.coalesce(b[name], zero)).cast(kind))
 
-    count = F.lit(0).cast("long")
     return F.struct(
         minute.cast("long").alias("discard_minutes"),
         bins.alias("left"),
-        added("rows", count).alias("rows"),
-        added("readings", count).alias("readings"),
-        added("total", F.lit(0.0)).alias("total"),
+        *(added(name).alias(name) for name in ("rows", "readings", "total", "beyond")),
     )
 
 
@@ -198,7 +200,8 @@ def _squares() -> Column:
     """Squared deviations from the mean of all surviving readings, from those within each bin."""
 
     def about_mean(b: Column) -> Column:
-        gap = F.try_divide(b["total"], b["readings"]) - F.try_divide("total", "readings")
+        sums = ("total", "beyond", "readings")
+        gap = mean_of_sums(*(b[name] for name in sums)) - mean_of_sums(*map(F.col, sums))
         return b["squares"] + F.coalesce(b["readings"] * gap * gap, F.lit(0.0))
 
     return F.aggregate("left", F.lit(0.0), lambda total, b: total + about_mean(b))
@@ -221,13 +224,13 @@ def discard_sensitivity(archive: FluxArchive, sweep: tuple[int, ...] = DISCARD_S
     per_visit = by_minute.groupBy("file_id", "cycle", "sample", "gas").agg(
         F.first("blank_mode").alias("blank_mode"),
         F.first("blank_index").alias("blank_index"),
-        F.collect_list(F.struct("settled", "rows", "readings", "total", "squares")).alias("bins"),
+        F.collect_list(F.struct("settled", "rows", "readings", "total", "beyond", "squares")).alias("bins"),
     )
     minutes = F.array(*[F.lit(minute) for minute in sweep])
     swept = per_visit.select(
         "file_id", "cycle", "sample", "gas", "blank_mode", "blank_index", F.inline(F.transform(minutes, _survivors))
     )
-    sums = swept.filter("rows > 0").withColumns({"squares": _squares(), "total": F.when(F.col("readings") > 0, F.col("total"))})
+    sums = swept.filter("rows > 0").withColumn("squares", _squares())
     by = ("discard_minutes", "file_id")
     table = fx.correct_visits(archive.work.stage(sums.drop("left"), "swept"), by)
     return table.select(
