@@ -7,16 +7,15 @@ holds a pointer into either sequence for every document of a batch, each step ad
 all pointers at once, and finished documents drop out of the vector. Long documents are
 worked through in sections side by side, so no batch waits for its longest text.
 
-Two tokens can only be linked if one ends with the other. The pairs of ids that fit are
-known from the vocabularies alone, some hundred thousand, and their counts over a whole
-corpus are small enough to be sent to every task.
+Two tokens can only be linked if one ends with the other. Two vocabularies have no more
+such pairs than bytes in all their tokens, some hundred thousand, so the links of a whole
+corpus have few enough different pairs of ids to send their counts to every task.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,8 +31,8 @@ from chamberflux.session import Workspace
 
 #: Bytes of a section of a document; pointers of all sections advance together.
 SECTION_BYTES = 512
-#: Tokens that are counted or reported on at a time.
-SLICE_TOKENS = 1 << 20
+#: Text that is aligned at a time.
+SLICE_BYTES = 1 << 19
 
 _ALIGNED = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
@@ -74,25 +73,11 @@ def _spell(data: np.ndarray, ends: np.ndarray, wanted: np.ndarray, wanted_ends:
 
 
 class TokenizerPair:
-    """A byte-level BPE file (A) and a SentencePiece model (B), and all pairs of their ids that can be linked."""
+    """A byte-level BPE file (A) and a SentencePiece model (B)."""
 
     def __init__(self, byte_level: str, pieces: str):
         self.a, self.b = ByteLevelEncoder(byte_level), SentencePieces(pieces)
-        a_tokens, b_tokens = self.a.token_bytes(), self.b.token_bytes
-        self.a_bytes, self.b_bytes = TokenBytes(a_tokens), self.b.surface
-        found = set()
-        for tokens, others, swapped in ((a_tokens, b_tokens, False), (b_tokens, a_tokens, True)):
-            spelled: dict[bytes, list[int]] = {}
-            for i, token in enumerate(others):
-                spelled.setdefault(token, []).append(i)
-            for i, token in enumerate(tokens):
-                for start in range(len(token)):
-                    found.update((j, i) if swapped else (i, j) for j in spelled.get(token[start:], ()))
-        self.keys = np.sort(np.array([a * len(b_tokens) + b for a, b in found]))
-
-    def pair_numbers(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The number of each pair of ids in ``keys``."""
-        return np.searchsorted(self.keys, a.astype(np.int64) * len(self.b_bytes.sizes) + b)
+        self.a_bytes, self.b_bytes = TokenBytes(self.a.token_bytes()), self.b.surface
 
     def align(self, texts: list[str]) -> tuple[np.ndarray, ...]:
         """Ids of A and B and the sizes of their groups over all texts, each followed by its number per text."""
@@ -139,85 +124,62 @@ def align_tokens(docs: DataFrame, files: tuple[str, str] | None = None) -> DataF
         columns = (a, a_counts), (b, b_counts), sizes[:2], sizes[2:]
         return [lists(values.astype(np.int32), counts) for values, counts in columns]
 
-    return add_text_columns(docs, ", ".join(f"{name} array<int>" for name in _ALIGNED), align)
+    return add_text_columns(docs, ", ".join(f"{name} array<int>" for name in _ALIGNED), align, slice_bytes=SLICE_BYTES)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray]]]:
-    """Parts of batches with some million tokens each, and their aligned columns: values and, as ``name_counts``, rows' sizes."""
-    for batch in batches:
-        total = np.cumsum(pc.list_value_length(batch["b_ids"]).to_numpy(zero_copy_only=False))
-        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(total // SLICE_TOKENS)) + 1):
-            if len(part):
-                rows = batch.slice(part[0], len(part))
-                values = {name: rows[name].flatten().to_numpy(zero_copy_only=False) for name in _ALIGNED}
-                sizes = {f"{name}_counts": pc.list_value_length(rows[name]).to_numpy(zero_copy_only=False) for name in _ALIGNED}
-                yield rows, values | sizes
+def link_tokens(docs: DataFrame, files: tuple[str, str] | None = None) -> DataFrame:
+    """All columns of ``docs`` and a short account of the tokens that ``align_tokens`` gives for column ``text``.
 
+    ``n_a, n_b, n_groups`` are numbers of tokens and groups. ``links`` holds for each
+    group its last ids as ``a_id << 32 | b_id``. ``groups_sha256`` is the SHA-256 of
+    the groups written as ``a1,a2|b1;a3|b2,b3``, empty for a text without tokens.
+    """
+    files = files or default_pair()
 
-def _linked(pair: TokenizerPair, found: dict[str, np.ndarray]) -> np.ndarray:
-    a, b = (found[f"{side}_ids"][np.cumsum(found[f"{side}_sizes"]) - 1] for side in "ab")
-    return pair.pair_numbers(a, b)
-
+    def link(texts: pa.Array) -> list[pa.Array]:
+        a, a_counts, b, b_counts, a_sizes, groups, b_sizes, _ = load_pair(*files).align([text or "" for text in texts.to_pylist()])
+        sides = [_joined(_digits(ids), sizes, ",") for ids, sizes in ((a, a_sizes), (b, b_sizes))]
+        written = _joined(pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string())), groups, ";")
+        digests = [hashlib.sha256(text.as_buffer()).hexdigest() if n else "" for text, n in zip(written, groups, strict=True)]
+        last = a[np.cumsum(a_sizes) - 1].astype(np.int64) << 32 | b[np.cumsum(b_sizes) - 1]
+        return [pa.array(a_counts), pa.array(b_counts), pa.array(groups), lists(last, groups), pa.array(digests, pa.string())]
 
-def count_links(aligned: DataFrame, files: tuple[str, str] | None = None) -> DataFrame:
-    """``a_id, b_id, links``: how often tokens are linked over all rows of ``align_tokens``. Its size depends on the vocabularies alone."""
-    files = files or default_pair()
+    added = "n_a long, n_b long, n_groups long, links array<long>, groups_sha256 string"
+    return add_text_columns(docs, added, link, slice_bytes=SLICE_BYTES)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = load_pair(*files)
-        links = np.zeros(len(pair.keys), np.int64)
-        for _, found in _slices(batches):
-            links += np.bincount(_linked(pair, found), minlength=len(links))
-        seen = np.flatnonzero(links)
-        a, b = np.divmod(pair.keys[seen], len(pair.b_bytes.sizes))
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int32()), pa.array(b, pa.int32()), pa.array(links[seen])], ["a_id", "b_id", "links"])
 
-    counted = aligned.select(*_ALIGNED).mapInArrow(count, "a_id int, b_id int, links long")
-    return counted.groupBy("a_id", "b_id").agg(F.sum("links").alias("links"))
+def count_links(linked: DataFrame) -> DataFrame:
+    """``link, count``: how often each pair of ids is linked over all rows of ``link_tokens``."""
+    return linked.select(F.explode("links").alias("link")).groupBy("link").count()
 
 
-def report_links(aligned: DataFrame, counts: DataFrame, files: tuple[str, str] | None = None) -> DataFrame:
-    """``doc_id`` and, for every row of ``align_tokens``, how well its links agree with those of the corpus.
+def score_links(linked: DataFrame, counts: DataFrame) -> DataFrame:
+    """All columns of ``linked`` and ``n_best, count_sum``: how well each text's links agree with ``counts``, those of the corpus.
 
-    n_a, n_b, n_groups and n_links are numbers of tokens, groups and links. ``counts``
-    comes from ``count_links``. n_best links have a count that is the highest of their
-    B id, and count_sum is the sum of all links' counts. groups_sha256 is the SHA-256
-    of the groups written as ``a1,a2|b1;a3|b2,b3``, empty for a row without tokens.
+    n_best links have a count that is the highest of their B id, ties included, and
+    count_sum is the sum of all links' counts. Both are 0 for a text without links.
     """
-    files = files or default_pair()
-    rows = counts.toPandas()  # at most one row for each pair of ids that can be linked
-    shared = aligned.sparkSession.sparkContext.broadcast(tuple(rows[name].to_numpy() for name in ("a_id", "b_id", "links")))
-    loaded: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def totals(pair: TokenizerPair) -> tuple[np.ndarray, np.ndarray]:
-        if not loaded:
-            a, b, links = shared.value
-            highest, total = np.zeros(len(pair.b_bytes.sizes), np.int64), np.zeros(len(pair.keys), np.int64)
-            np.maximum.at(highest, b, links)
-            number = pair.pair_numbers(a, b)
-            total[number] = links
-            best = np.zeros(len(pair.keys), bool)
-            best[number] = links == highest[b]
-            loaded.append((total, best))
-        return loaded[0]
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = load_pair(*files)
-        total, best = totals(pair)
-        digits = pa.array([str(i) for i in range(max(len(pair.a_bytes.sizes), len(pair.b_bytes.sizes)))], pa.large_string())
-        for part, found in _slices(batches):
-            groups = found["a_sizes_counts"].astype(np.int64)
-            number, ends = _linked(pair, found), np.concatenate([[0], np.cumsum(groups)])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x[number])])[ends]) for x in (best.astype(np.int64), total)]
-            sides = [_joined(digits.take(pa.array(found[f"{side}_ids"])), found[f"{side}_sizes"], ",") for side in "ab"]
-            texts = _joined(pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string())), groups, ";")
-            digests = [hashlib.sha256(text.as_buffer()).hexdigest() if n else "" for text, n in zip(texts, groups, strict=True)]
-            numbers = [found["a_ids_counts"], found["b_ids_counts"], groups, groups, *sums]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *(pa.array(x, pa.int64()) for x in numbers), pa.array(digests, pa.string())], names)
-
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    schema = ", ".join(["doc_id long", *(f"{name} long" for name in names[1:-1]), "groups_sha256 string"])
-    return aligned.select(F.col("doc_id").cast("long").alias("doc_id"), *_ALIGNED).mapInArrow(report, schema)
+    best = counts.select(F.expr("link & 4294967295").alias("b_id"), "link", "count")
+    rows = best.join(best.groupBy("b_id").agg(F.max("count").alias("most")), "b_id").select("link", "count", F.expr("count = most").alias("best"))
+    table = rows.orderBy("link").toPandas()  # bounded by the vocabularies, see above
+    shared = linked.sparkSession.sparkContext.broadcast((table["link"].to_numpy(), table["count"].to_numpy(), table["best"].to_numpy(np.int64)))
+
+    def score(links: pa.Array) -> list[pa.Array]:
+        known, count, best = shared.value
+        place = np.searchsorted(known, links.flatten().to_numpy(zero_copy_only=False))
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(links).to_numpy(zero_copy_only=False))]).astype(np.int64)
+        return [pa.array(np.diff(np.concatenate([[0], np.cumsum(value[place])])[ends])) for value in (best, count)]
+
+    return add_text_columns(linked, "n_best long, count_sum long", score, text="links", slice_bytes=SLICE_BYTES)
+
+
+@lru_cache(maxsize=1)
+def _numbers(count: int) -> pa.Array:
+    return pa.array([str(i) for i in range(count)], pa.large_string())
+
+
+def _digits(ids: np.ndarray) -> pa.Array:
+    return _numbers(1 << int(ids.max(initial=0)).bit_length()).take(pa.array(ids))
 
 
 def _joined(texts: pa.Array, sizes: np.ndarray, separator: str) -> pa.Array:
@@ -229,5 +191,6 @@ def _joined(texts: pa.Array, sizes: np.ndarray, separator: str) -> pa.Array:
 def alignment_report(spark, folder: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how typical their links are of the whole corpus."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    aligned = Workspace(spark).stage(align_tokens(docs).drop("text"), "aligned-tokens")
-    return report_links(aligned, count_links(aligned))
+    linked = Workspace(spark).stage(link_tokens(docs).drop("text"), "linked-tokens")
+    columns = ["n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"]
+    return score_links(linked, count_links(linked)).select("doc_id", *columns)

@@ -13,7 +13,7 @@ import pytest
 from chamberflux.llm import lexical_search, sentence_pieces, token_alignment
 from chamberflux.llm.lexical_search import rank_documents
 from chamberflux.llm.sentence_pieces import decode_pieces, default_model, encode_pieces
-from chamberflux.llm.token_alignment import align_tokens, count_links, default_pair, report_links
+from chamberflux.llm.token_alignment import align_tokens, count_links, default_pair, link_tokens, score_links
 
 SCHEMA = "doc_id long, text string, terms string, `a.b` int, piece_ids int, rank string"
 PARTS = ["a", "b", "e", "t", "in", "the", " ", "  ", " " * 17, "\t", "\n", "é", "①", "中文", "x" * 5, "0", "\r", "Ł", "ing", " the", "\0", "<s>", "▁"]
@@ -91,23 +91,27 @@ def test_alignment_matches_a_plain_version(docs, texts, library):
     highest = Counter()
     for (_, b), n in links.items():
         highest[b] = max(highest[b], n)
-    aligned = align_tokens(docs).cache()
-    counts = count_links(aligned)
-    assert {(r.a_id, r.b_id): r.links for r in counts.collect()} == links
-    rows = {r.doc_id: r for r in report_links(aligned, counts).collect()}
+    tokens = {r.doc_id: r for r in align_tokens(docs).collect()}
+    linked = link_tokens(docs).cache()
+    counts = count_links(linked)
+    assert {(r["link"] >> 32, r["link"] & 0xFFFFFFFF): r["count"] for r in counts.collect()} == links
+    rows = {r.doc_id: r for r in score_links(linked, counts).collect()}
     assert len(rows) == len(texts)
     for i, (a, b, groups) in enumerate(want):
         own = [(x[-1], y[-1]) for x, y in groups]
+        sizes = [len(x) for x, _ in groups], [len(y) for _, y in groups]
+        assert (tokens[i].a_ids, tokens[i].b_ids, tokens[i].a_sizes, tokens[i].b_sizes) == (a, b, *sizes), texts[i]
         written = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in groups)
         digest = hashlib.sha256(written.encode()).hexdigest() if groups else ""
         best = sum(links[link] == highest[link[1]] for link in own)
-        assert tuple(rows[i])[1:] == (len(a), len(b), len(groups), len(own), best, sum(links[link] for link in own), digest), texts[i]
+        found = [rows[i][name] for name in ("n_a", "n_b", "n_groups", "n_best", "count_sum", "groups_sha256")]
+        assert found == [len(a), len(b), len(groups), best, sum(links[link] for link in own), digest], texts[i]
 
 
 def test_empty_tables(docs):
     none = docs.filter("false")
-    aligned = align_tokens(none)
-    assert report_links(aligned, count_links(aligned)).count() == encode_pieces(none).count() == 0
+    linked = link_tokens(none)
+    assert score_links(linked, count_links(linked)).count() == encode_pieces(none).count() == 0
     queries = docs.selectExpr("doc_id item_id", "text")
     assert rank_documents(none, queries).count() == rank_documents(docs, queries.filter("false")).count() == 0
 
