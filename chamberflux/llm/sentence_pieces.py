@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from chamberflux.llm.pieces import PieceEncoder, TokenBytes, lists, ranges
 from chamberflux.llm.texts import add_text_columns
-from chamberflux.llm.words import text_slices
 
 SPACE = "▁"
 
