@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from chamberflux.llm import language, near_duplicates
 from chamberflux.llm.links import connect
 from chamberflux.llm.personal_data import PLAIN_KINDS, luhn, personal_spans
 from chamberflux.llm.secrets import PLAIN_KINDS as SECRET_KINDS
-from chamberflux.llm.secrets import guess_bits, secret_spans
+from chamberflux.llm.secrets import find_secrets, guess_bits, secret_spans, vocabulary_bits
 from chamberflux.llm.token_coder import BlockDamagedError, decode, encode
 from chamberflux.llm.words import NON_SPACE, find_words
 
@@ -171,3 +172,23 @@ def test_words_of_code_switched_text_get_their_own_language():
     words = find_words(pa.array([make("aa", 30) + " " + make("bb", 30)]), language.LETTERS)
     best = model.word_probabilities(words).argmax(axis=1)
     assert (best == np.repeat([0, 1], 30)).mean() > 0.95
+
+
+def test_ordinary_words_are_no_secrets(spark):
+    for sentence in ("The password is incorrect", "the token is generated.", "Your passphrase is case-sensitive!"):
+        assert secret_spans(sentence) == [], sentence
+    # Made-up texts: a word that others use, and a made-up password in many copies.
+    rows = [(i, text) for i, text in enumerate(["seen as unavailable today", "password: unavailable", "password: qzkvwjxpmtbh", None, ""] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    words = vocabulary_bits(docs)
+    assert "unavailable" in words and "qzkvwjxpmtbh" not in words and len(vocabulary_bits(docs, size=2)) == 2
+    found = {row.doc_id % 5: [s.kind for s in row.spans if s.kind == "guess"] for row in find_secrets(docs).collect()}
+    assert found[0] == found[1] == found[3] == found[4] == []
+    assert [s[0] for s in secret_spans("password: qzkvwjxpm", words)] == ["guess"]
+
+
+def test_many_passwords_in_one_text_take_little_time():
+    text = "\n".join(f"password=Xk{i}$mQ!vLp7zR" for i in range(20_000))  # made up
+    started = time.perf_counter()
+    assert len(secret_spans(text)) >= 20_000
+    assert time.perf_counter() - started < 10
