@@ -124,6 +124,29 @@ def blank_means(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFr
     return blanks.groupBy(*by, "gas", "blank_key").agg(F.sum("rows").alias("blank_rows"), mean.alias("flux_blank_avg"))
 
 
+def detection_limits(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
+    """How far the blank's own readings stray from its mean, per run and gas, from ``visit_fluxes``.
+
+    Columns: by..., gas, blank_rows (finite deviations of blank fluxes from the mean that
+    is subtracted) and detection_limit, three times their standard deviation. The limit
+    is null for fewer than two, and for blanks that never vary, which say nothing about
+    noise. Blanks whose mean isn't finite have no finite deviations.
+    """
+    blanks = visits.filter(_is_blank()).withColumn("blank_key", _blank_key())
+    joined = blanks.join(blank_means(visits, by).drop("blank_rows"), [*by, "gas", "blank_key"])
+    mean = F.col("flux_blank_avg")
+    gap = mean_of_sums(F.col("total"), F.col("beyond"), F.col("readings")) - mean
+    squares = F.col("squares") + F.coalesce(F.col("readings") * gap * gap, F.lit(0.0))
+    finite = F.abs(mean) < float("inf")
+    limits = joined.groupBy(*by, "gas").agg(
+        F.coalesce(F.sum(F.when(finite, F.col("readings"))), F.lit(0)).alias("blank_rows"),
+        F.sum(F.when(finite, squares)).alias("blank_squares"),
+    )
+    deviation = F.sqrt(F.try_divide(F.col("blank_squares"), F.col("blank_rows") - 1))
+    known = (F.col("blank_rows") > 1) & (F.col("blank_squares") > 0)
+    return limits.withColumn("detection_limit", F.when(known, 3 * deviation)).drop("blank_squares")
+
+
 def correct_visits(visits: DataFrame, by: tuple[str, ...] = ("file_id",)) -> DataFrame:
     """Chamber visits with their blank mean and the statistics of their corrected flux; blank visits are dropped.
 

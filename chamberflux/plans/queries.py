@@ -17,10 +17,12 @@ from chamberflux.operators import timeaxis as ta
 from chamberflux.operators.params import MULTIPLEXED, SINGLE
 from chamberflux.operators.reshape import error_bar_summary as _error_bars
 from chamberflux.operators.reshape import tidy_series as _tidy
+from chamberflux.plans import checks as ch
 from chamberflux.plans import reports as rp
 from chamberflux.plans.archive import FluxArchive
 from chamberflux.plans.refresh import write_all_results
 from chamberflux.session import fresh_folder
+from chamberflux.sources.readings import partition_report, write_readings
 from chamberflux.sources.results import dataset_report, read_results
 from chamberflux.sources.tables import gas_mass_pairs, read_archive
 
@@ -114,6 +116,15 @@ def standardize(spark: SparkSession, folder: str) -> DataFrame:
     return archive(spark, folder).standardized
 
 
+def publish_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write all standardised readings as a table under ``root``; return one row per gas and month written.
+
+    Without ``root`` a fresh folder under the session's work folder is used.
+    """
+    readings = archive(spark, folder).standardized
+    return partition_report(write_readings(readings, root or fresh_folder(spark, "readings")))
+
+
 def numeric_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
     return gs.numeric_parse_failures(archive(spark, folder).cleaned)
 
@@ -159,6 +170,10 @@ def run_schedule_fit(spark: SparkSession, folder: str) -> DataFrame:
     return rp.run_schedule_fit(archive(spark, folder))
 
 
+def recover_schedules(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.recover_schedules(archive(spark, folder))
+
+
 def visit_timing(spark: SparkSession, folder: str) -> DataFrame:
     return rp.visit_timing(archive(spark, folder))
 
@@ -198,6 +213,14 @@ def chamber_flux_table(spark: SparkSession, folder: str) -> DataFrame:
     return archive(spark, folder).visits.select(*fx.CHAMBER_COLUMNS)
 
 
+def detectable_fluxes(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.detectable_fluxes(archive(spark, folder))
+
+
+def drift_corrected_flux(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.drift_corrected_flux(archive(spark, folder))
+
+
 def discard_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     return rp.discard_sensitivity(archive(spark, folder))
 
@@ -224,6 +247,10 @@ def analyser_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return rp.analyser_agreement(archive(spark, folder))
 
 
+def overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return ch.overlapping_runs(archive(spark, folder))
+
+
 def top_chamber_fluxes(spark: SparkSession, folder: str) -> DataFrame:
     return rp.top_chamber_fluxes(archive(spark, folder))
 
