@@ -93,6 +93,7 @@ def find_benchmark_words(
     passes, so what a task holds stays bounded.
     """
     spark = docs.sparkSession
+    docs, restored = set_aside(docs, "text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("item_id is not null and text is not null")
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = max(1, -(-characters // broadcast_characters))
@@ -115,9 +116,10 @@ def find_benchmark_words(
         docs = add_text_columns(docs, f"n_words long, {names[-1][0]} array<long>, {names[-1][1]} array<long>", search)
         docs = work.stage(docs, "benchmark-hits") if passes > 1 else docs
     hits, ids = (F.array_sort(F.array_distinct(F.concat(*column))) for column in zip(*names, strict=True))
-    docs = docs.withColumn("hit_words", hits).withColumn("benchmark_items", ids).drop(*(n for pair in names for n in pair))
     n_hit = F.size("hit_words")
-    return docs.withColumn("contaminated", (n_hit > 0) & (20 * n_hit >= F.col("n_words")))
+    found = docs.withColumn("hit_words", hits).withColumn("benchmark_items", ids)
+    found = found.withColumn("contaminated", (n_hit > 0) & (20 * n_hit >= F.col("n_words")))
+    return restored(found, "n_words", "hit_words", "benchmark_items", "contaminated")
 
 
 def remove_benchmark_documents(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chamberflux.llm.texts import quoted
+from chamberflux.llm.texts import set_aside
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SPACE = " \t\n\x0b\x0c\r"
@@ -28,6 +28,7 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 2, least_character
 
     Only 128-bit hashes and positions of lines are shuffled, not the lines.
     """
+    docs, restored = set_aside(docs, "doc_id", "text")
     lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
     keys = F.transform(F.split(ascii_lower(F.col("text")), "\n", -1), lambda x: F.btrim(x, F.lit(_SPACE)))
     rows = docs.filter("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(keys).alias("place", "key"))
@@ -40,17 +41,17 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 2, least_character
     places = dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("_places"))
     places = places.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), "_places")
 
-    docs = docs.drop("n_lines", "n_dropped", "kept_text")
     same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_hash"))
     joined = docs.join(places.hint("shuffle_hash"), same, "left").withColumn("_lines", lines)
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_places")
     kept = F.array_join(F.transform(left, lambda i: F.col("_lines")[i]), "\n")
-    return joined.select(
-        *quoted(docs.columns),
+    result = joined.select(
+        *docs.columns,
         F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_places"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("_places").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept).alias("kept_text"),
     )
+    return restored(result, "n_lines", "n_dropped", "kept_text")
 
 
 def shared_line_removal(spark, folder: str) -> DataFrame:

@@ -67,6 +67,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repea
     are copied like the others. Existing columns with the new names are replaced.
     """
     work = Workspace(docs.sparkSession)
+    docs, restored = set_aside(docs, "doc_id", "text", "source")
     row = F.xxhash64("doc_id", "text")
     sizes = work.stage(docs.select("source", word_count().alias("size"), row.alias("row")), "sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_repeats)
@@ -81,9 +82,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repea
     chosen = targets.join(drawn.withColumnRenamed("named", "_drawn"), F.col("named").eqNullSafe(F.col("_drawn"))).drop("_drawn")
     chosen = work.stage(chosen, "source-seeds")
 
-    own = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count())
     copies = F.col("whole") + F.when(_draw(F.col("seed"), row) < F.col("rest"), 1).otherwise(0)
-    return own.join(chosen, same).withColumn("copies", copies.cast("long")).drop("named", "whole", "rest", "seed")
+    mixed = docs.withColumn("size", word_count()).join(chosen, same).withColumn("copies", copies.cast("long"))
+    return restored(mixed, "size", "source_size", "target", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repeats: float = 2.0) -> DataFrame:

@@ -207,7 +207,7 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, similarity: int) -> DataF
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``, whose ids are whole numbers.
 
     Texts are linked if their shingle sets have a Jaccard similarity of at least
     ``similarity`` percent; links carry on (a-b and b-c put a and c together).
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
-    """``docs`` with one row of every component, that with the smallest doc_id; fully repeated rows become one."""
+    """``docs`` with one row of every component, that with the smallest doc_id, a whole number; fully repeated rows become one."""
     docs, restored = set_aside(docs, "doc_id", "text")
     rows = _grouped_rows(docs, shingle_words, similarity)
     gone = rows.filter("first is not null and not (first.doc_id <=> doc_id and first.text_hash = text_hash)")

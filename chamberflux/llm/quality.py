@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chamberflux.llm.texts import quoted
+from chamberflux.llm.texts import set_aside
 from chamberflux.session import Workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -56,7 +56,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda x: F.length(F.btrim(x, F.lit(" \t\n\x0b\x0c\r"))) > 0)
-    rows = docs.drop(*names).withColumn("_words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).withColumn("_lines", lines)
+    docs, restored = set_aside(docs, "text")
+    rows = docs.withColumn("_words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).withColumn("_lines", lines)
     last = F.size("_words") - 2
     word = F.col("_words")
     windows = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(word[i - 1], word[i], word[i + 1]))
@@ -76,14 +77,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(
         F.sequence(F.lit(0), F.size(places) - 1), F.lit(0), lambda total, i: total + F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - places[i], F.lit(3)))
     )
-    return rows.select(
-        *quoted(docs.drop(*names).columns),
+    counted = rows.select(
+        *docs.columns,
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         F.when(some, covered).otherwise(0).cast("long").alias("n_repeat_words"),
     )
+    return restored(counted, *names)
 
 
 def _same(keys: list[str]) -> Column:

@@ -11,16 +11,21 @@ from pyspark.sql.types import StructType
 from chamberflux.llm.words import SLICE_BYTES, text_slices
 
 
-def quoted(names: list[str]) -> list[str]:
-    """Column names that may hold dots, for ``select``."""
-    return ["`" + name.replace("`", "``") + "`" for name in names]
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``docs`` with all columns but ``used`` renamed, so that no new column can clash with them, and a function that restores them.
 
-
-def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """``docs`` with all columns but ``used`` renamed, so that no new column can clash with them, and a function that restores them."""
+    The function takes the result and the names of any new columns to keep, which replace
+    existing ones of the same name.
+    """
     names = [name if name in used else f"_c{place}" for place, name in enumerate(docs.columns)]
     original = docs.columns
-    return docs.toDF(*names), lambda result: result.select(*names).toDF(*original)
+
+    def restored(result: DataFrame, *added: str) -> DataFrame:
+        taken = {name.lower() for name in added}
+        kept = [(name, old) for name, old in zip(names, original, strict=True) if old.lower() not in taken]
+        return result.select(*(name for name, _ in kept), *added).toDF(*(old for _, old in kept), *added)
+
+    return docs.toDF(*names), restored
 
 
 def add_text_columns(docs: DataFrame, added: str, compute: Callable[..., list[pa.Array]], *inputs: str, text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:

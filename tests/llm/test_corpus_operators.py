@@ -217,3 +217,24 @@ def test_empty_tables(spark, docs):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert language.identify_languages(docs, language.fit_languages(none)).select("lang_pred").distinct().collect()[0][0] == "und"
+
+
+def test_no_column_of_the_documents_clashes_or_gets_lost(spark):
+    """Names that the operators use inside, and one that they replace; all values are made up."""
+    names = ["rest", "named", "whole", "seed", "row", "_places", "_hash", "_words", "items_0", "a.b"]
+    schema = ", ".join(["doc_id bigint", "text string", "source string", "N_Words bigint", *(f"`{n}` string" for n in names)])
+    line = "a line that both documents share"
+    docs = spark.createDataFrame([(i, f"{line}\nand one more word {i}", "web", -1, *names) for i in (1, 2)], schema)
+    benchmark = spark.createDataFrame([(7, line)], "item_id bigint, text string")
+    weights = mixing.repeating_weights(docs, (1,))
+    results = {
+        "copies": mixing.plan_mix(docs, weights),
+        "n_dropped": lines.drop_shared_lines(docs),
+        "n_words": quality.text_statistics(docs),
+        "benchmark_items": decontamination.find_benchmark_words(docs, benchmark),
+    }
+    expected = {"copies": [1, 1], "n_dropped": [0, 1], "n_words": [11, 11], "benchmark_items": [[7], [7]]}
+    for added, result in results.items():
+        rows = sorted(result.collect(), key=lambda r: r.doc_id)
+        assert [r[added] for r in rows] == expected[added]
+        assert all([r[n] for n in names] == names for r in rows), added
