@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from functools import cache, partial
+from itertools import accumulate
 from math import log2
 
 import ahocorasick
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chamberflux.llm.spans import Span, find_spans, mask_spans, span_digests
+from chamberflux.session import Workspace
 
 #: Kinds with a fixed form, then values found by their guess cost.
 PLAIN_KINDS = ("assign", "access", "hex")
@@ -74,13 +76,19 @@ def vocabulary_bits(docs: DataFrame, size: int = VOCABULARY) -> dict[str, float]
     """What the most common words of ``docs(text)`` cost to guess: the fewer documents hold a word, the more bits.
 
     All texts are counted. Values in a credential's place don't count, so a password
-    in many copies of a text doesn't become a word. At most ``size`` words of 3 to 20
-    letters reach the driver and go to every task.
+    in many copies of a text doesn't become a word. The least count for a word is set so
+    that at most ``size`` words of 3 to 20 letters reach the driver and go to every task.
     """
     prose = F.regexp_replace(F.lower("text"), "(?:pass|pwd|secret|token|credential|key)[a-z]*[\"']?(?:\\s*[:=]\\s*|\\s+is\\s+)\\S+", " ")
     words = F.array_distinct(F.regexp_extract_all(prose, F.lit(rf"\b[a-z]{{3,{_LONGEST_WORD}}}\b"), F.lit(0)))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.filter(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(size).collect()
+    level = F.floor(F.log2("n") * 16).cast("int")
+    with Workspace(docs.sparkSession) as work:
+        common = work.stage(counts.filter(F.col("n") >= LEAST_DOCUMENTS).withColumn("level", level), "word-counts")
+        levels = common.groupBy("level").count().orderBy(F.desc("level")).collect()
+        totals = accumulate(row["count"] for row in levels)
+        taken = [row.level for row, total in zip(levels, totals, strict=True) if total <= size]
+        top = common.filter(F.col("level") >= taken[-1]).collect() if taken else []
     total = sum(row.n for row in top)
     return {row.word: 1 + log2(total / row.n) for row in top}
 

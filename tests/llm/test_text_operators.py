@@ -7,6 +7,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chamberflux.llm import language, near_duplicates
 from chamberflux.llm.links import connect
@@ -181,7 +182,9 @@ def test_ordinary_words_are_no_secrets(spark):
     rows = [(i, text) for i, text in enumerate(["seen as unavailable today", "password: unavailable", "password: qzkvwjxpmtbh", None, ""] * 3)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     words = vocabulary_bits(docs)
-    assert "unavailable" in words and "qzkvwjxpmtbh" not in words and len(vocabulary_bits(docs, size=2)) == 2
+    assert "unavailable" in words and "qzkvwjxpmtbh" not in words
+    more = docs.union(docs.filter("text like 'seen%'").select("doc_id", F.lit("seen again")))
+    assert set(vocabulary_bits(more, size=2)) == {"seen"}  # the next most common words are more than one
     found = {row.doc_id % 5: [s.kind for s in row.spans if s.kind == "guess"] for row in find_secrets(docs).collect()}
     assert found[0] == found[1] == found[3] == found[4] == []
     assert [s[0] for s in secret_spans("password: qzkvwjxpm", words)] == ["guess"]
