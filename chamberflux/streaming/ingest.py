@@ -3,8 +3,8 @@
 Lines may arrive in any order, in batches of any size, and the same line may
 be delivered more than once. The job keeps one row per (file_id, line_no).
 
-Exactly-once comes from Structured Streaming itself: the deduplication state
-and the source offsets live in the checkpoint folder, and the file sink
+Exactly-once comes from Structured Streaming itself: the ranges of lines that have
+arrived (see ``streaming.arrivals``) and the source offsets live in the checkpoint folder, and the file sink
 records each committed batch in its own log, so a restarted job resumes at
 the last committed batch and never writes a batch twice.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chamberflux.session import fresh_folder
+from chamberflux.streaming.arrivals import first_arrivals
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line string"
 
@@ -37,10 +38,9 @@ def start_line_ingest(
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(source).select("file_id", "line_no", "line")
-    deduplicated = lines.dropDuplicates(["file_id", "line_no"])
     writer = (
-        deduplicated.writeStream.format("parquet")
+        first_arrivals(reader.parquet(source))
+        .writeStream.format("parquet")
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
