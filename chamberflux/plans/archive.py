@@ -17,22 +17,27 @@ every file with its status.
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chamberflux.functions import text, timeformats
 from chamberflux.functions.readings import molar_concentration, parse_reading
 from chamberflux.operators import flux as fx
 from chamberflux.operators import gases as gs
 from chamberflux.operators import layout as lo
+from chamberflux.operators import ordered
 from chamberflux.operators import schedule as sc
 from chamberflux.operators import timeaxis as ta
 from chamberflux.operators.ordered import DEFAULT_CHUNK_ROWS
 from chamberflux.operators.params import PARAM_COLUMNS, effective_params
 from chamberflux.operators.reshape import pivot_results
 from chamberflux.session import Workspace
-from chamberflux.sources.tables import LogArchive, gas_mass_pairs
+from chamberflux.sources.layers import SharedLayers
+from chamberflux.sources.tables import LogArchive, gas_mass_pairs, read_archive, table_path
 
 # Rejection reasons, in the order they are tested.
 REJECTION_REASONS = (
@@ -60,18 +65,33 @@ class FluxArchive:
     distinct lines with their facts, the parsed data lines and, for results with
     a row per reading, the long flux table — are written once as well, so no consumer repeats their
     shuffles. Everything else stays lazy.
+
+    What depends on the log lines alone is also shared between jobs if ``layers`` is
+    given, which must stand for the files that ``tables.log_lines`` reads in full.
     """
 
-    def __init__(self, tables: LogArchive, chunk_rows: int = DEFAULT_CHUNK_ROWS):
+    def __init__(
+        self, tables: LogArchive, chunk_rows: int = DEFAULT_CHUNK_ROWS, layers: SharedLayers | None = None
+    ):
         self.tables = tables
         self.chunk_rows = chunk_rows
+        self.layers = layers
         self.work = Workspace(tables.log_lines.sparkSession)
 
     def _stage(self, df: DataFrame, name: str) -> DataFrame:
         return self.work.stage(df, name)
 
+    def _layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that depends on the log lines alone: an earlier job's, or else built and written now."""
+        layer = self.layers.find(name) if self.layers else None
+        if layer is None:
+            layer = self._stage(build(), name)
+            if self.layers:
+                self.layers.publish(self.work)
+        return layer
+
     def close(self) -> None:
-        """Delete the intermediate tables; results that were not written by then can no longer be read."""
+        """Delete the intermediate tables that are not shared; results that were not written by then can no longer be read."""
         self.work.close()
 
     # ------------------------------------------------------------------ ingest
@@ -87,17 +107,21 @@ class FluxArchive:
         per-line text work runs in parallel however the input files are laid
         out; later stages read these distinct lines instead of the raw table.
         """
-        return self._stage(lo.line_facts(lo.distinct_lines(self.log_lines), self.separators), "line_facts")
+        return self._layer("line_facts", lambda: lo.line_facts(lo.distinct_lines(self.log_lines), self.separators))
 
     @cached_property
     def separators(self) -> DataFrame:
         """The separator of every file, from counts per line; no text is written for it."""
-        counts = self._stage(lo.separator_counts(self.log_lines), "separator_counts")
-        return self._stage(lo.detect_separators(counts, self.log_lines, self.chunk_rows), "separators")
+
+        def detect() -> DataFrame:
+            counts = self._stage(lo.separator_counts(self.log_lines), "separator_counts")
+            return lo.detect_separators(counts, self.log_lines, self.chunk_rows)
+
+        return self._layer("separators", detect)
 
     @cached_property
     def header_rows(self) -> DataFrame:
-        return self._stage(lo.detect_header_rows(self.line_facts), "header_rows")
+        return self._layer("header_rows", lambda: lo.detect_header_rows(self.line_facts))
 
     @cached_property
     def file_layouts(self) -> DataFrame:
@@ -106,8 +130,12 @@ class FluxArchive:
     @cached_property
     def scanned(self) -> DataFrame:
         """Data lines split into fields, with the time field parsed under every format (written once)."""
-        scan = lo.scan_logs(self.line_facts.select("file_id", "line_no", "line"), self.file_layouts, deduplicate=False)
-        return self._stage(ta.with_time_fields(scan), "scanned")
+
+        def scan() -> DataFrame:
+            lines = self.line_facts.select("file_id", "line_no", "line")
+            return ta.with_time_fields(lo.scan_logs(lines, self.file_layouts, deduplicate=False))
+
+        return self._layer("scanned", scan)
 
     @cached_property
     def header_names(self) -> DataFrame:
@@ -120,7 +148,7 @@ class FluxArchive:
 
     @cached_property
     def format_stats(self) -> DataFrame:
-        return self._stage(ta.format_stats(self.time_candidates), "format_stats")
+        return self._layer("format_stats", lambda: ta.format_stats(self.time_candidates))
 
     @cached_property
     def chosen_formats(self) -> DataFrame:
@@ -321,6 +349,13 @@ class FluxArchive:
         return self.layouts.filter(F.col("status") == ACCEPTED).select("file_id")
 
 
+def open_archive(spark: SparkSession, folder: str) -> FluxArchive:
+    """The chain over the archive tables in ``folder``, sharing parsed lines with other jobs over the same files."""
+    rules = "".join(inspect.getsource(module) for module in (lo, ta, ordered, text, timeformats))
+    layers = SharedLayers(spark, table_path(folder, "log_lines"), rules)
+    return FluxArchive(read_archive(spark, folder), layers=layers)
+
+
 def chamber_table_from_readings(readings: DataFrame, params: DataFrame, gas_masses: DataFrame) -> DataFrame:
     """Chamber flux table from standardised readings and effective parameters.
 

@@ -19,12 +19,12 @@ from chamberflux.operators.reshape import error_bar_summary as _error_bars
 from chamberflux.operators.reshape import tidy_series as _tidy
 from chamberflux.plans import checks as ch
 from chamberflux.plans import reports as rp
-from chamberflux.plans.archive import FluxArchive
+from chamberflux.plans.archive import FluxArchive, open_archive
 from chamberflux.plans.refresh import write_all_results
 from chamberflux.session import fresh_folder
 from chamberflux.sources.readings import partition_report, write_readings
 from chamberflux.sources.results import dataset_report, read_results
-from chamberflux.sources.tables import gas_mass_pairs, read_archive
+from chamberflux.sources.tables import gas_mass_pairs
 
 LINE_KEYS = ("file_id", "line_no")
 FLUX_ROW = ("file_id", "line_no", "cycle", "sample", "datetime", "gas", "flux")
@@ -33,7 +33,7 @@ CORRECTED_ROW = (*FLUX_ROW, "flux_blank_avg", "flux_corrected")
 
 def archive(spark: SparkSession, folder: str) -> FluxArchive:
     """The processing chain over the archive tables in ``folder``."""
-    return FluxArchive(read_archive(spark, folder))
+    return open_archive(spark, folder)
 
 
 # ----------------------------------------------------------------- ingest

@@ -74,6 +74,10 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release(self) -> str:
+        """Keep the table staged last when this object is closed; returns its folder."""
+        return self.folders.pop()
+
     def close(self) -> None:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()

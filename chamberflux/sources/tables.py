@@ -27,9 +27,13 @@ class LogArchive:
     gas_masses: DataFrame
 
 
+def table_path(folder: str, name: str) -> str:
+    return os.path.join(folder, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_archive(spark: SparkSession, folder: str) -> LogArchive:
