@@ -289,6 +289,11 @@ class FluxArchive:
         """process_runs: wide results per (file_id, cycle, sample, datetime)."""
         return pivot_results(self.statistics, self.gases)
 
+    @cached_property
+    def written_results(self) -> DataFrame:
+        """``results``, written once for steps that read them more than once."""
+        return self._stage(self.results, "results")
+
     # ---------------------------------------------------------------- status
     @cached_property
     def all_files(self) -> DataFrame:

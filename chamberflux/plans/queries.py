@@ -288,7 +288,7 @@ def reread_results(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def tidy_series(spark: SparkSession, folder: str) -> DataFrame:
     runs = archive(spark, folder)
-    return _tidy(runs.results, runs.gases)
+    return _tidy(runs.written_results, runs.gases)
 
 
 def error_bar_summary(spark: SparkSession, folder: str) -> DataFrame:
