@@ -56,3 +56,9 @@ def test_neighbouring_lines_stay_together(spark):
 def test_whole_lines_and_rows_per_gas_give_the_same_wide_results(archive):
     by_line, by_gas = (pivot_results(stats, archive.gases).collect() for stats in (archive.corrected_lines, archive.statistics))
     assert by_line and sorted(map(str, by_line)) == sorted(map(str, by_gas))
+
+
+def test_settling_times_are_swept_without_lists_of_readings(archive):
+    written = recorded_plans(archive)
+    assert rp.discard_sensitivity(archive).count() > 0
+    assert "collect_list" not in written["swept"]
