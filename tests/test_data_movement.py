@@ -62,3 +62,8 @@ def test_settling_times_are_swept_without_lists_of_readings(archive):
     written = recorded_plans(archive)
     assert rp.discard_sensitivity(archive).count() > 0
     assert "collect_list" not in written["swept"]
+
+
+def test_series_are_stacked_where_the_results_are(spark, archive):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "SortMergeJoin" not in plan_of(tidy_series(archive.written_results, archive.gases))
