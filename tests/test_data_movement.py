@@ -67,3 +67,11 @@ def test_settling_times_are_swept_without_lists_of_readings(archive):
 def test_series_are_stacked_where_the_results_are(spark, archive):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "SortMergeJoin" not in plan_of(tidy_series(archive.written_results, archive.gases))
+
+
+def test_a_streamed_run_is_written_as_one_file(spark, archive, tmp_path):
+    archive.standardized.coalesce(1).write.parquet(str(tmp_path / "readings"))
+    paths = [str(tmp_path / name) for name in ("readings", "state", "table", "checkpoint")]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        start_cycle_results(spark, *paths, archive.params, archive.tables.gas_masses).awaitTermination()
+    assert len(list((tmp_path / "table").glob("file_id=1/*.parquet"))) == 1
