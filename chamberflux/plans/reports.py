@@ -326,19 +326,24 @@ def visit_timing(archive: FluxArchive) -> DataFrame:
 
 
 def run_row_counts(archive: FluxArchive) -> DataFrame:
-    """Rows at each stage for every processed run."""
+    """Rows at each stage for every processed run.
+
+    Lines left after the blank correction are counted per timestamp, then per visit and
+    run, so no set of distinct values is needed.
+    """
 
     def per_file(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("file_id").agg(F.count(F.lit(1)).alias(name))
 
+    visit = ["file_id", "cycle", "sample"]
+    times = archive.corrected_lines.groupBy(*visit, "datetime").agg(F.count(F.lit(1)).alias("lines"), F.max(F.size("visit")).alias("gases"))
+    visits = times.groupBy(*visit).agg(F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("times"), F.max("gases").alias("gases"))
     parts = [
         archive.layouts.filter(F.col("status") == "accepted").select("file_id", "data_lines"),
         per_file(archive.datetimes.filter(F.col("datetime").isNotNull()), "timestamps"),
         per_file(archive.settled_lines, "settled"),
-        archive.statistics.groupBy("file_id").agg(
-            F.count_distinct("line_no").alias("after_blank"),
-            F.count_distinct("cycle", "sample", "gas").alias("groups"),
-            F.count_distinct("cycle", "sample", "datetime").alias("result_rows"),
+        visits.groupBy("file_id").agg(
+            F.sum("lines").alias("after_blank"), F.sum("gases").alias("groups"), F.sum("times").alias("result_rows")
         ),
     ]
     out = parts[0]

@@ -64,6 +64,10 @@ def test_settling_times_are_swept_without_lists_of_readings(archive):
     assert "collect_list" not in written["swept"]
 
 
+def test_row_counts_multiply_no_rows(archive):
+    assert "Expand" not in plan_of(rp.run_row_counts(archive))
+
+
 def test_series_are_stacked_where_the_results_are(spark, archive):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "SortMergeJoin" not in plan_of(tidy_series(archive.written_results, archive.gases))
