@@ -112,7 +112,7 @@ def correction_impact(archive: FluxArchive) -> DataFrame:
     by = ("age", "file_id")
     runs = archive.work.stage(sc.origins(archive.datetimes).join(versions, "file_id"), "version_runs")
     starts = archive.work.stage(sc.visit_starts(sc.label_cycles(archive.datetimes, runs), by), "version_starts")
-    settled = gs.line_readings(sc.drop_settling(sc.label_cycles(archive.reading_lines, runs), by, starts))
+    settled = gs.gas_rows(sc.drop_settling(gs.with_readings(sc.label_cycles(archive.reading_lines, runs)), by, starts))
     visits = archive.work.stage(fx.visit_fluxes(fx.compute_flux(settled, archive.tables.gas_masses), by), "version_visits")
     before, after = F.col("age") == 1, F.col("age") == 0
     found = fx.correct_visits(visits, by).groupBy("file_id", "cycle", "sample", "gas")

@@ -64,6 +64,14 @@ def test_settling_times_are_swept_without_lists_of_readings(archive):
     assert "collect_list" not in written["swept"]
 
 
+def test_cells_are_parsed_before_versions_of_a_run_are_compared(spark):
+    versions = [params_row(1, 2, 2, 4, discard, 1.0, 1.0, "multiplexed", 1, datetime(2025, discard, 1)) for discard in (1, 2)]
+    archive = make_archive(spark, {1: log_text()}, versions)
+    written = recorded_plans(archive)
+    assert rp.correction_impact(archive).count() > 0
+    assert "Generate inline(readings" in written["version_visits"]
+
+
 def test_row_counts_multiply_no_rows(archive):
     assert "Expand" not in plan_of(rp.run_row_counts(archive))
 
