@@ -1,5 +1,6 @@
 """Reports and parameter rules on small hand-made runs."""
 
+import gzip
 import math
 from collections import Counter
 from datetime import datetime
@@ -119,7 +120,7 @@ def test_written_datasets_are_in_cycle_and_time_order(spark, tmp_path):
     folders = list((tmp_path / "results").glob("version=0/run=*/chamber=*"))
     assert len(folders) == 4
     for folder in folders:
-        lines = [line for part in sorted(folder.glob("part-*.csv")) for line in part.read_text().splitlines() if not line.startswith("file_id")]
+        lines = [line for part in sorted(folder.glob("part-*.csv.gz")) for line in gzip.decompress(part.read_bytes()).decode().splitlines() if not line.startswith("file_id")]
         keys = [(int(line.split(",")[1]), line.split(",")[3]) for line in lines]
         assert keys == sorted(keys) and len(keys) == 24
 
