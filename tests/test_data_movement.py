@@ -58,6 +58,11 @@ def test_whole_lines_and_rows_per_gas_give_the_same_wide_results(archive):
     assert by_line and sorted(map(str, by_line)) == sorted(map(str, by_gas))
 
 
+def test_repeated_timestamps_are_settled_before_statistics_are_joined(archive):
+    plan = archive.results._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Window")  # a plan is listed from its last step
+
+
 def test_settling_times_are_swept_without_lists_of_readings(archive):
     written = recorded_plans(archive)
     assert rp.discard_sensitivity(archive).count() > 0
