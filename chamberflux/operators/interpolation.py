@@ -10,11 +10,14 @@ def points_around(points: Column, first: Column, last: Column) -> Column:
     """Those of ``points`` that a line needs between ``first`` and ``last``: all in between and the next on either side.
 
     ``points`` is an array of structs (at, level), sorted by ``at``. Before the first
-    and after the last point there is no next one.
+    and after the last point there is no next one. No two points have the same time.
+
+    The part to keep is found by counting, in one pass for each end. A condition on single
+    points that names the next ones would look for these again at every point.
     """
-    before = F.array_max(F.transform(F.filter(points, lambda p: p["at"] <= first), lambda p: p["at"]))
-    after = F.array_min(F.transform(F.filter(points, lambda p: p["at"] >= last), lambda p: p["at"]))
-    return F.filter(points, lambda p: (before.isNull() | (p["at"] >= before)) & (after.isNull() | (p["at"] <= after)))
+    start = F.greatest(F.size(F.filter(points, lambda p: p["at"] <= first)), F.lit(1))
+    end = F.least(F.size(F.filter(points, lambda p: p["at"] < last)) + 1, F.size(points))
+    return F.slice(points, start, end - start + 1)
 
 
 def level_at(points: Column, at: Column) -> Column:
