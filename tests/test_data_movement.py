@@ -63,6 +63,11 @@ def test_repeated_timestamps_are_settled_before_statistics_are_joined(archive):
     assert plan.index("Join Inner") < plan.index("Window")  # a plan is listed from its last step
 
 
+def test_intermediate_tables_are_packed(archive):
+    files = archive.work.stage(archive.tables.log_lines, "lines").inputFiles()
+    assert files and all(path.endswith(".zstd.parquet") for path in files)
+
+
 def test_settling_times_are_swept_without_lists_of_readings(archive):
     written = recorded_plans(archive)
     assert rp.discard_sensitivity(archive).count() > 0
