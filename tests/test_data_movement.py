@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chamberflux.operators.layout import distinct_lines
 from chamberflux.operators.reshape import pivot_results, tidy_series
+from chamberflux.plans import checks as ch
 from chamberflux.plans import reports as rp
 from chamberflux.streaming.cycle_results import start_cycle_results
 from helpers import make_archive, params_row
@@ -82,6 +83,12 @@ def test_cells_are_parsed_before_versions_of_a_run_are_compared(spark):
     assert "Generate inline(readings" in written["version_visits"]
 
 
+def test_schedules_are_compared_without_storing_readings(archive):
+    written = recorded_plans(archive)
+    assert ch.recover_schedules(archive).count() > 0
+    assert not [name for name, plan in written.items() if "Generate inline(columns" in plan]
+
+
 def test_row_counts_multiply_no_rows(archive):
     assert "Expand" not in plan_of(rp.run_row_counts(archive))
 
