@@ -96,8 +96,12 @@ def with_readings(lines: DataFrame) -> DataFrame:
 
 
 def gas_rows(lines: DataFrame, values: str = "readings") -> DataFrame:
-    """One row per line and gas: ``lines`` with the fields of the array ``values`` in its place."""
-    return lines.select(*(name for name in lines.columns if name != values), F.inline(values))
+    """One row per line and gas: ``lines`` with the fields of the array ``values`` in its place.
+
+    ``inline`` would have Spark look for lines without values first, which parses every cell
+    again for that; so such lines get a row without a gas, which is dropped.
+    """
+    return lines.select(*(name for name in lines.columns if name != values), F.inline_outer(values)).filter("gas is not null")
 
 
 def to_molar_concentration(cleaned: DataFrame, units: DataFrame | None = None) -> DataFrame:

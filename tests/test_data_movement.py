@@ -83,6 +83,12 @@ def test_cells_are_parsed_before_versions_of_a_run_are_compared(spark):
     assert "Generate inline(readings" in written["version_visits"]
 
 
+def test_cells_are_not_parsed_to_find_lines_without_readings(archive):
+    plan = archive.flux_rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(" in plan
+    assert not [step for step in plan.splitlines() if "Filter" in step and "transform(" in step]
+
+
 def test_schedules_are_compared_without_storing_readings(archive):
     written = recorded_plans(archive)
     assert ch.recover_schedules(archive).count() > 0
