@@ -54,6 +54,13 @@ def test_neighbouring_lines_stay_together(spark):
         assert [(r.lines, r.tasks) for r in chunks.collect()] == [(50, 1)] * 8
 
 
+def test_shuffle_files_go_when_a_table_is_written(spark, archive):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    before = manager.shuffleStatuses().size()
+    archive.work.stage(spark.range(100).repartition(3, "id"), "dealt")
+    assert manager.shuffleStatuses().size() <= before
+
+
 def test_whole_lines_and_rows_per_gas_give_the_same_wide_results(archive):
     by_line, by_gas = (pivot_results(stats, archive.gases).collect() for stats in (archive.corrected_lines, archive.statistics))
     assert by_line and sorted(map(str, by_line)) == sorted(map(str, by_gas))
