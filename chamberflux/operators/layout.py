@@ -16,6 +16,8 @@ from chamberflux.operators.ordered import DEFAULT_CHUNK_ROWS, chunk_of, running_
 
 # The separator is the character whose 51st occurrence comes first in the file.
 SEPARATOR_THRESHOLD = 51
+# Selects the lines of ``line_facts`` among which every header line is, and all lines before it.
+NOT_DATA = "is_data is not true"
 
 
 def distinct_lines(log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -113,7 +115,8 @@ def detect_header_rows(facts: DataFrame) -> DataFrame:
         F.min("line_no").alias("first_line_no"), F.min(F.when(F.col("is_data"), F.col("line_no"))).alias("first_ts")
     )
     before = (
-        facts.select("file_id", "line_no")
+        facts.filter(NOT_DATA)
+        .select("file_id", "line_no")
         .join(firsts.select("file_id", "first_ts"), "file_id", "inner")
         .filter(F.col("line_no") < F.col("first_ts"))
         .groupBy("file_id")

@@ -139,7 +139,7 @@ class FluxArchive:
 
     @cached_property
     def header_names(self) -> DataFrame:
-        return lo.header_names(self.line_facts.select("file_id", "line_no", "line"), self.file_layouts)
+        return lo.header_names(self.line_facts.filter(lo.NOT_DATA).select("file_id", "line_no", "line"), self.file_layouts)
 
     # --------------------------------------------------------------- time axis
     @cached_property

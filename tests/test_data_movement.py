@@ -54,6 +54,10 @@ def test_neighbouring_lines_stay_together(spark):
         assert [(r.lines, r.tasks) for r in chunks.collect()] == [(50, 1)] * 8
 
 
+def test_header_lines_are_sought_among_lines_without_a_time(archive):
+    assert "is_data" in archive.header_names._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_shuffle_files_go_when_a_table_is_written(spark, archive):
     manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
     before = manager.shuffleStatuses().size()
