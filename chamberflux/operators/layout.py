@@ -20,14 +20,19 @@ SEPARATOR_THRESHOLD = 51
 NOT_DATA = "is_data is not true"
 
 
-def distinct_lines(log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def distinct_lines(log_lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS, files: DataFrame | None = None) -> DataFrame:
     """One row per (file_id, line_no); copies of a line are identical.
 
     Lines are dealt out by file and chunk, so neighbours stay together: they compress
     well, and later sums per file or visit are nearly complete before any shuffle.
+    ``files``, with a row per file, adds its columns to the lines of its files. It is dealt
+    out by file and chunk too, so the text stays where it is.
     """
     dealt = log_lines.select("file_id", "line_no", "line", chunk_of("line_no", chunk_rows).alias("chunk"))
-    return dealt.repartition("file_id", "chunk").distinct().drop("chunk")
+    lines = dealt.repartition("file_id", "chunk").distinct()
+    if files is not None:
+        lines = lines.join(dealt.select("file_id", "chunk").distinct().join(files, "file_id"), ["file_id", "chunk"])
+    return lines.drop("chunk")
 
 
 def repeated_line_rows(log_lines: DataFrame) -> DataFrame:
@@ -47,17 +52,16 @@ def separator_counts(log_lines: DataFrame) -> DataFrame:
     return counted.groupBy("file_id", "line_no").agg(F.min("tabs").alias("tabs"), F.min("commas").alias("commas"))
 
 
-def line_facts(lines: DataFrame, separators: DataFrame) -> DataFrame:
-    """``file_id, line_no, line, separator, is_data`` of the lines of files that have a separator.
+def line_facts(log_lines: DataFrame, separators: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``file_id, line_no, line, separator, is_data`` of the distinct lines of files that have a separator.
 
-    ``lines`` has one row per (file_id, line_no) (see ``distinct_lines``). is_data
-    tells whether the text before the first separator (the whole line if there is
+    is_data tells whether the text before the first separator (the whole line if there is
     none), trimmed, reads as a timestamp.
     """
     known = separators.filter(F.col("separator").isNotNull()).select("file_id", "separator")
     by_tab, by_comma = (first_field(F.col("line"), separator) for separator in (TAB, COMMA))
     head = trim_ws(F.when(F.col("separator") == TAB, by_tab).otherwise(by_comma))
-    heads = lines.join(known, "file_id").select("file_id", "line_no", "line", "separator", head.alias("head"))
+    heads = distinct_lines(log_lines, chunk_rows, known).select("file_id", "line_no", "line", "separator", head.alias("head"))
     return with_timestamp_flag(heads, "head", "is_data").drop("head")
 
 

@@ -107,7 +107,7 @@ class FluxArchive:
         per-line text work runs in parallel however the input files are laid
         out; later stages read these distinct lines instead of the raw table.
         """
-        return self._layer("line_facts", lambda: lo.line_facts(lo.distinct_lines(self.log_lines, self.chunk_rows), self.separators))
+        return self._layer("line_facts", lambda: lo.line_facts(self.log_lines, self.separators, self.chunk_rows))
 
     @cached_property
     def separators(self) -> DataFrame:

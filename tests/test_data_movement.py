@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from chamberflux.operators.layout import distinct_lines
+from chamberflux.operators.layout import distinct_lines, line_facts
 from chamberflux.operators.reshape import pivot_results, tidy_series
 from chamberflux.plans import checks as ch
 from chamberflux.plans import reports as rp
@@ -54,6 +54,13 @@ def test_neighbouring_lines_stay_together(spark):
         assert [(r.lines, r.tasks) for r in chunks.collect()] == [(50, 1)] * 8
 
 
+def test_separators_are_joined_without_moving_the_text_again(spark, archive):
+    separators = spark.createDataFrame([(1, ",")], "file_id bigint, separator string")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = line_facts(archive.tables.log_lines, separators, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Scan")].count("Exchange") == 1  # a plan is listed from its last step down to the text
+
+
 def test_header_lines_are_sought_among_lines_without_a_time(archive):
     assert "is_data" in archive.header_names._jdf.queryExecution().optimizedPlan().toString()
 
